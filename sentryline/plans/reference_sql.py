@@ -1,0 +1,64 @@
+"""DuckDB SQL that states what several jobs return, used to test them.
+
+Each constant is one standalone query over views named like the tables
+(``report_messages``, ``crime_history``, ``gazetteer``, ``feed_sources``).
+The shared prefix decodes the topic the same way the Spark decoder does:
+a bare NaN token reads as null, and a record is decodable when its value is
+one complete JSON object.
+"""
+
+DECODED_REPORTS = r"""
+WITH recs AS (
+  SELECT DISTINCT topic, "partition", "offset", "timestamp" AS arrival_time, value
+  FROM report_messages
+), txt AS (
+  SELECT *, regexp_replace(decode(value), ':\s*NaN\s*([,}])', ': null\1', 'g') AS v
+  FROM recs
+), js AS (
+  SELECT *, CASE WHEN v IS NOT NULL AND v <> '' AND json_valid(v)
+                  AND json_type(v) = 'OBJECT' THEN v END AS j
+  FROM txt
+), typed AS (
+  SELECT topic, "partition", "offset", arrival_time, value,
+    j IS NOT NULL AS decodable,
+    CASE WHEN json_type(j, '$."Report Number"') IN ('UBIGINT', 'BIGINT')
+         THEN CAST(json_extract(j, '$."Report Number"') AS BIGINT) END AS report_number,
+    CASE WHEN json_type(j, '$.source_id') = 'VARCHAR' THEN json_extract_string(j, '$.source_id') END AS source_id,
+    CASE WHEN json_type(j, '$.timestamp') = 'VARCHAR' THEN json_extract_string(j, '$.timestamp') END AS ts_text,
+    CASE WHEN json_type(j, '$.City') = 'VARCHAR' THEN json_extract_string(j, '$.City') END AS city,
+    CASE WHEN json_type(j, '$.latitude') IN ('DOUBLE', 'UBIGINT', 'BIGINT')
+         THEN CAST(json_extract(j, '$.latitude') AS DOUBLE) END AS latitude,
+    CASE WHEN json_type(j, '$.longitude') IN ('DOUBLE', 'UBIGINT', 'BIGINT')
+         THEN CAST(json_extract(j, '$.longitude') AS DOUBLE) END AS longitude,
+    CASE WHEN json_type(j, '$."Crime Description"') = 'VARCHAR'
+         THEN json_extract_string(j, '$."Crime Description"') END AS description,
+    CASE WHEN json_type(j, '$."Weapon Used"') = 'VARCHAR'
+         THEN json_extract_string(j, '$."Weapon Used"') END AS weapon,
+    CASE WHEN value IS NULL THEN 'null_value'
+         WHEN octet_length(value) = 0 THEN 'empty_value'
+         WHEN j IS NULL THEN 'malformed_json'
+         WHEN coalesce(json_type(j, '$.latitude') NOT IN ('DOUBLE', 'UBIGINT', 'BIGINT', 'NULL'), false)
+           OR coalesce(json_type(j, '$.longitude') NOT IN ('DOUBLE', 'UBIGINT', 'BIGINT', 'NULL'), false)
+           OR coalesce(json_type(j, '$."Report Number"') NOT IN ('UBIGINT', 'BIGINT', 'NULL'), false)
+         THEN 'bad_field_type' END AS reason
+  FROM js
+), reports AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(ts_text, '\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}')
+         THEN try_strptime(replace(ts_text, 'T', ' '), '%Y-%m-%d %H:%M:%S') END AS event_time,
+    reason IS NOT NULL AS is_corrupt,
+    coalesce(contains(lower(weapon), 'firearm') OR contains(lower(weapon), 'knife')
+             OR contains(lower(weapon), 'explosive'), false) AS critical
+  FROM typed
+)
+"""
+
+THREAT_ALERTS = DECODED_REPORTS + r"""
+SELECT date_trunc('minute', event_time) AS window_start,
+       date_trunc('minute', event_time) + INTERVAL 1 MINUTE AS window_end,
+       city, count(*) AS crime_count,
+       CASE WHEN count(*) > 3 THEN '🔴 CRITICAL' WHEN count(*) > 0 THEN '🟡 MODERATE'
+            ELSE '🟢 LOW' END AS threat_level
+FROM reports WHERE event_time IS NOT NULL
+GROUP BY ALL
+"""
