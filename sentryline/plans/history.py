@@ -7,6 +7,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sentryline import model
 from sentryline.functions import seeded
@@ -216,7 +217,7 @@ def shared_gazetteer_points(spark: SparkSession, base_dir: str) -> DataFrame:
             .where(F.col("names") >= 2))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def canonical_city(city: pd.Series) -> pd.Series:
     """NFC form, surrounding white space removed, Unicode default lower case."""
     return city.map(lambda s: None if s is None
