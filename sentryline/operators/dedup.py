@@ -22,3 +22,20 @@ def distinct_records(df: DataFrame, key: list[str] | None = None) -> DataFrame:
     if key is None:
         return df.distinct()
     return df.dropDuplicates(key)
+
+
+def spread_records(raw: DataFrame, key: list[str] | None = None) -> DataFrame:
+    """Spread a batch input that arrives in fewer splits than the session's cores.
+
+    A landed topic with one large row group is scanned by one task, which
+    would then decode every payload alone.  Such input is hash-partitioned
+    on the record key across all cores before decoding.  Copies of a record
+    meet in one task, so a later ``distinct_records`` reuses this partitioning
+    instead of shuffling again.  Inputs that already arrive in many splits,
+    as any large table does, are returned unchanged.
+    """
+    spark = raw.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if raw.rdd.getNumPartitions() >= cores:
+        return raw
+    return raw.repartition(cores, *(key or ["topic", "partition", "offset"]))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sentryline import model
 from sentryline.functions.codec import decode_reports
 from sentryline.functions.times import parse_utc
-from sentryline.operators.dedup import distinct_records
+from sentryline.operators.dedup import distinct_records, spread_records
 from sentryline.session import use_utc
 from sentryline.sources import tables
 
@@ -16,7 +16,7 @@ from sentryline.sources import tables
 def topic_records(spark: SparkSession, base_dir: str) -> DataFrame:
     """Decoded topic records, one row per record read (copies included)."""
     use_utc(spark)
-    return decode_reports(tables.read_topic(spark, base_dir))
+    return decode_reports(spread_records(tables.read_topic(spark, base_dir)))
 
 
 def reports(spark: SparkSession, base_dir: str, columns: list[str],
