@@ -105,17 +105,25 @@ def kafka_options(bootstrap_servers: str, topic: str,
 def read_history_csv(spark: SparkSession, path: str) -> DataFrame:
     """A history export in its original CSV form, renamed to table columns.
 
-    Every column is read as text first so that junk in numeric columns does
-    not fail the read; numbers are converted with ``try_cast``.
+    Columns are found by export name (``Report Number``, ``Date Reported``,
+    ...) or by table name (``report_id``, ...); a column the file lacks is
+    NULL.  Every column is read as text first so that junk in numeric
+    columns does not fail the read; numbers are converted with ``try_cast``.
     """
     from pyspark.sql import functions as F
 
     raw = (spark.read.option("header", "true").option("multiLine", "true")
            .option("escape", '"').option("mode", "PERMISSIVE").csv(path))
+    present = set(raw.columns)
     cols = []
     for export_name, column in model.HISTORY_FIELDS:
-        src = F.col(f"`{export_name}`")
         target = model.HISTORY_SCHEMA[column].dataType
+        if export_name in present:
+            src = F.col(f"`{export_name}`")
+        elif column in present:
+            src = F.col(f"`{column}`")
+        else:
+            src = F.lit(None).cast("string")
         if target.simpleString() == "string":
             cols.append(src.alias(column))
         else:
