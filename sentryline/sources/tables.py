@@ -59,7 +59,18 @@ def read_topic_stream(spark: SparkSession, base_dir: str,
               .option("pathGlobFilter", f"{name}.parquet"))
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(base_dir)
+    return spread_stream(reader.parquet(base_dir))
+
+
+def spread_stream(stream: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Hash-partition a landed-file stream on the record key across all cores.
+
+    Landed files often hold one large row group each, which a single task
+    would decode.  Copies of a record land in the same task, as the
+    streaming dedup that follows expects.
+    """
+    n = partitions or stream.sparkSession.sparkContext.defaultParallelism
+    return stream.repartition(n, *model.RECORD_KEY)
 
 
 def read_folder_stream(spark: SparkSession, folder: str,
@@ -68,7 +79,7 @@ def read_folder_stream(spark: SparkSession, folder: str,
     reader = spark.readStream.schema(model.TOPIC_SCHEMA)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(folder)
+    return spread_stream(reader.parquet(folder))
 
 
 def kafka_stream(spark: SparkSession, bootstrap_servers: str,
