@@ -70,62 +70,71 @@ def marker_clusters_zoom_pyramid(spark: SparkSession, base_dir: str, min_zoom: i
                  F.avg("longitude").alias("center_lon")))
 
 
-def greedy_marker_clusters(spark: SparkSession, base_dir: str, zoom: int = 5,
+def greedy_marker_clusters(spark: SparkSession, base_dir: str, zooms: list[int] | None = None,
                            radius_px: int = 80) -> DataFrame:
-    """Distance-based clusters like the map's own marker clustering.
+    """Distance-based clusters like the map's own marker clustering, per zoom.
 
     The map adds markers one by one and puts each into the nearest existing
-    cluster whose centre lies within ``radius_px`` pixels, else starts a new
-    cluster.  Greedy clustering is inherently sequential per neighbourhood;
-    this job makes it parallel by grid: markers are first reduced to distinct
-    pixel positions, then grouped into cells of ``radius_px``; a cell's
-    markers can only join clusters seeded in the same cell.  Within a cell,
-    markers are taken in arrival order (``applyInPandas`` over one cell at a
-    time; a cell holds distinct pixel positions, at most radius_px squared).
+    cluster whose seed lies within ``radius_px`` pixels, else seeds a new
+    cluster.  Greedy clustering is sequential within a neighbourhood, so this
+    job makes it parallel by grid: for every zoom, markers are first reduced
+    to distinct integer pixels (with counts and coordinate sums), then grouped
+    into grid cells of ``radius_px``; a marker joins only clusters seeded in
+    its own cell.  Within a cell, pixels are taken in order of their first
+    arrival by ``applyInPandas``; a cell holds at most ``radius_px ** 2``
+    distinct pixels, however many reports fall into it.
     """
+    zooms = zooms or [5]
     r = base.reports(spark, base_dir, ["latitude", "longitude", "arrival_time"])
     r = r.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
-    px = pixel_x(F.col("longitude"), zoom)
-    py = pixel_y(F.col("latitude"), zoom)
-    pts = (r.groupBy(F.floor(px).cast("bigint").alias("px"), F.floor(py).cast("bigint").alias("py"))
-           .agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("arrival_time", "topic", "partition",
-                                                              "offset")).alias("first"),
+    per_zoom = r.select("*", F.explode(F.array(*[F.lit(z) for z in zooms])).alias("zoom"))
+    px = F.floor(pixel_x(F.col("longitude"), F.col("zoom"))).cast("bigint")
+    py = F.floor(pixel_y(F.col("latitude"), F.col("zoom"))).cast("bigint")
+    pts = (per_zoom.groupBy("zoom", px.alias("px"), py.alias("py"))
+           .agg(F.count(F.lit(1)).alias("n"),
+                F.min(F.struct("arrival_time", "topic", "partition", "offset")).alias("first"),
                 F.sum("latitude").alias("slat"), F.sum("longitude").alias("slon")))
-    cells = pts.withColumn("gx", F.floor(F.col("px") / radius_px).cast("bigint")) \
-               .withColumn("gy", F.floor(F.col("py") / radius_px).cast("bigint"))
+    cells = pts.select(
+        F.col("zoom").cast("int").alias("zoom"), "px", "py", "n", "slat", "slon",
+        F.floor(F.col("px") / radius_px).cast("bigint").alias("gx"),
+        F.floor(F.col("py") / radius_px).cast("bigint").alias("gy"),
+        F.col("first.arrival_time").alias("t"), F.col("first.topic").alias("tp"),
+        F.col("first.partition").alias("p"), F.col("first.offset").alias("o"))
+    limit = float(radius_px) ** 2
 
     def cluster(pdf):
+        import numpy as np
         import pandas as pd
-        pdf = pdf.sort_values(["t", "p", "o"]).reset_index(drop=True)
-        cx, cy, members = [], [], []
-        label = []
-        for x, y in zip(pdf["px"].to_numpy(), pdf["py"].to_numpy()):
-            best, best_d = -1, None
-            for i in range(len(cx)):
-                d = (cx[i] - x) ** 2 + (cy[i] - y) ** 2
-                if d <= radius_px ** 2 and (best_d is None or d < best_d):
-                    best, best_d = i, d
-            if best < 0:
-                cx.append(float(x)), cy.append(float(y)), members.append(0)
-                best = len(cx) - 1
-            members[best] += 1
-            label.append(best)
+        pdf = pdf.sort_values(["t", "tp", "p", "o"]).reset_index(drop=True)
+        xs = pdf["px"].to_numpy(dtype=float)
+        ys = pdf["py"].to_numpy(dtype=float)
+        seeds_x: list[float] = []
+        seeds_y: list[float] = []
+        label = np.empty(len(pdf), dtype=np.int64)
+        for i in range(len(pdf)):
+            if seeds_x:
+                d = (np.asarray(seeds_x) - xs[i]) ** 2 + (np.asarray(seeds_y) - ys[i]) ** 2
+                best = int(np.argmin(d))
+                if d[best] <= limit:
+                    label[i] = best
+                    continue
+            seeds_x.append(xs[i])
+            seeds_y.append(ys[i])
+            label[i] = len(seeds_x) - 1
         pdf["cluster"] = label
         g = pdf.groupby("cluster").agg(reports=("n", "sum"), slat=("slat", "sum"),
-                                        slon=("slon", "sum"), seed_x=("px", "first"),
-                                        seed_y=("py", "first")).reset_index()
+                                        slon=("slon", "sum")).reset_index()
         return pd.DataFrame({
-            "zoom": zoom, "gx": pdf["gx"].iloc[0], "gy": pdf["gy"].iloc[0],
-            "cluster": g["cluster"].astype("int64"), "seed_x": g["seed_x"].astype("int64"),
-            "seed_y": g["seed_y"].astype("int64"), "reports": g["reports"].astype("int64"),
+            "zoom": pdf["zoom"].iloc[0], "gx": pdf["gx"].iloc[0], "gy": pdf["gy"].iloc[0],
+            "cluster": g["cluster"].astype("int64"),
+            "seed_x": np.asarray(seeds_x, dtype=np.int64)[g["cluster"]],
+            "seed_y": np.asarray(seeds_y, dtype=np.int64)[g["cluster"]],
+            "reports": g["reports"].astype("int64"),
             "center_lat": g["slat"] / g["reports"], "center_lon": g["slon"] / g["reports"]})
 
-    flat = cells.select("px", "py", "n", "slat", "slon", "gx", "gy",
-                        F.col("first.arrival_time").alias("t"), F.col("first.partition").alias("p"),
-                        F.col("first.offset").alias("o"))
     schema = ("zoom int, gx bigint, gy bigint, cluster bigint, seed_x bigint, seed_y bigint, "
               "reports bigint, center_lat double, center_lon double")
-    return flat.groupBy("gx", "gy").applyInPandas(cluster, schema)
+    return cells.groupBy("zoom", "gx", "gy").applyInPandas(cluster, schema)
 
 
 def coordinate_outliers(spark: SparkSession, base_dir: str,
