@@ -22,20 +22,24 @@ ALERT_COLUMNS = ["window_start", "window_end", "city", "crime_count", "threat_le
 
 
 def count_windows(reports: DataFrame, length: str = "1 minute",
-                  time_col: str = "event_time") -> DataFrame:
+                  time_col: str = "event_time",
+                  critical_above: int = model.CRITICAL_ABOVE) -> DataFrame:
     """Reports per (window, city), graded; NULL city is its own group."""
     counted = tumbling(reports, time_col, length, ["city"],
                        {"crime_count": F.count(F.lit(1))})
-    return counted.withColumn("threat_level", threat_level(F.col("crime_count")))
+    return counted.withColumn("threat_level",
+                              threat_level(F.col("crime_count"), critical_above))
 
 
 def _timed(spark, base_dir, extra=()):
     return base.reports(spark, base_dir, ["event_time", "city", *extra], timed=True)
 
 
-def threat_alerts(spark: SparkSession, base_dir: str, length: str = "1 minute") -> DataFrame:
+def threat_alerts(spark: SparkSession, base_dir: str, length: str = "1 minute",
+                  critical_above: int = model.CRITICAL_ABOVE) -> DataFrame:
     """Reports per city and one-minute event-time window, with threat level."""
-    return count_windows(_timed(spark, base_dir), length).select(*ALERT_COLUMNS)
+    return count_windows(_timed(spark, base_dir), length,
+                         critical_above=critical_above).select(*ALERT_COLUMNS)
 
 
 def surge_minutes_from(alerts: DataFrame) -> DataFrame:

@@ -139,8 +139,12 @@ def publish_messages(messages: DataFrame, folder: str) -> None:
 
 
 def enrich_history_reports(spark: SparkSession, base_dir: str, seed: int = DEFAULT_SEED,
-                           stamp: str = DEFAULT_START) -> DataFrame:
-    """Every history report once, with source, original date, stamp and position."""
+                           stamp: str | None = DEFAULT_START) -> DataFrame:
+    """Every history report once, with source, original date, stamp and position.
+
+    ``stamp`` is the ingest time as text; ``None`` stamps the current time
+    (one value per query, at second precision).
+    """
     use_utc(spark)
     h = base.distinct_history(spark, base_dir).select("report_id", "city", "date_reported")
     placed = geocode(h, tables.read_gazetteer(spark, base_dir),
@@ -148,7 +152,8 @@ def enrich_history_reports(spark: SparkSession, base_dir: str, seed: int = DEFAU
     key = F.col("report_id")
     return placed.select(
         "report_id", "city", F.col("date_reported").alias("original_date"),
-        format_text(F.to_timestamp(F.lit(stamp))).alias("ingest_time"),
+        format_text(F.current_timestamp() if stamp is None
+                    else F.to_timestamp(F.lit(stamp))).alias("ingest_time"),
         seeded.choose(model.SOURCE_LABELS, seeded.uniform(seed, "source", key)).alias("source_id"),
         "center_lat", "center_lon", "geocoded",
         seeded.jitter(F.col("center_lat"), seeded.uniform(seed, "lat", key),
