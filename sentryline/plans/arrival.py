@@ -53,12 +53,25 @@ def arrival_lag_percentiles(spark: SparkSession, base_dir: str, accuracy: int =
                     F.col("q")[2].alias("p99"), "max_delay")
 
 
+def block_size(spark: SparkSession, total: int, width: int,
+               block_rows: int | None) -> int:
+    """Rows per block: given, or about two blocks per core, capped at BLOCK_ROWS.
+
+    Any size of at least ``width`` rows gives the same result; the cap bounds
+    the work of one task however large the topic grows.
+    """
+    if block_rows:
+        return block_rows
+    cores = spark.sparkContext.defaultParallelism
+    return max(10 * width, min(BLOCK_ROWS, total // (2 * cores) + 1))
+
+
 def _small(df: DataFrame, rows: int) -> DataFrame:
     return F.broadcast(df) if rows <= SMALL_TABLE_ROWS else df
 
 
 def late_drop_candidates(spark: SparkSession, base_dir: str, lateness: str = "1 minute",
-                         window: str = "1 minute", block_rows: int = BLOCK_ROWS) -> DataFrame:
+                         window: str = "1 minute", block_rows: int | None = None) -> DataFrame:
     """Reports a watermark would drop if records were read one at a time by arrival.
 
     The watermark of a row is the largest event time among strictly earlier
@@ -67,6 +80,7 @@ def late_drop_candidates(spark: SparkSession, base_dir: str, lateness: str = "1
     """
     r = base.reports(spark, base_dir, ["arrival_time", "event_time", "city"], timed=True)
     numbered, total = number_rows(r, model.ARRIVAL_ORDER)
+    block_rows = block_size(spark, total, 1, block_rows)
     blocks = numbered.withColumn("_block", F.floor((F.col("seq") - 1) / block_rows).cast("bigint"))
     before_in_block = F.max("event_time").over(
         Window.partitionBy("_block").orderBy("seq")
@@ -94,10 +108,10 @@ def _numbered_decodable(spark, base_dir):
 
 
 def rolling_last100_kpis(spark: SparkSession, base_dir: str, n: int = 100,
-                         block_rows: int = BLOCK_ROWS) -> DataFrame:
+                         block_rows: int | None = None) -> DataFrame:
     """Headline figures over the ``n`` newest reports after every arrival."""
-    numbered, _ = _numbered_decodable(spark, base_dir)
-    framed = trailing_blocks(numbered, "seq", n, block_rows)
+    numbered, total = _numbered_decodable(spark, base_dir)
+    framed = trailing_blocks(numbered, "seq", n, block_size(spark, total, n, block_rows))
     frame = (Window.partitionBy("_block").orderBy("seq").rowsBetween(-(n - 1), 0))
     crit = rules.is_critical_weapon(F.col("weapon")).cast("int")
     return (framed.select(

@@ -28,13 +28,13 @@ def test_trailing_blocks_match_global_frame(spark):
 
 def test_rolling_kpis_with_small_blocks(spark, sf001):
     small = arrival.rolling_last100_kpis(spark, sf001, block_rows=257)
-    large = arrival.rolling_last100_kpis(spark, sf001)
+    large = arrival.rolling_last100_kpis(spark, sf001, block_rows=1_000_000)
     assert diff(small.collect(), large.collect()) is None
 
 
 def test_drop_candidates_with_small_blocks(spark, sf001):
     small = arrival.late_drop_candidates(spark, sf001, block_rows=211)
-    large = arrival.late_drop_candidates(spark, sf001)
+    large = arrival.late_drop_candidates(spark, sf001, block_rows=1_000_000)
     assert diff(small.collect(), large.collect()) is None
 
 
