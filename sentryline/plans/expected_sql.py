@@ -500,3 +500,18 @@ total AS (SELECT count(*) AS n_rows FROM h),
 d AS (SELECT range AS draw_id FROM range((SELECT n_rows FROM total)))
 SELECT draw_id, report_id, date_reported, city, crime_description, weapon_used
 FROM d JOIN n ON n.ix = CAST(floor({_uniform('pick', 'draw_id')} * (SELECT n_rows FROM total)) AS BIGINT)"""
+
+DASHBOARD_KPIS_AS_OF = DECODED_REPORTS + """
+, bounds AS (SELECT min(arrival_time) AS lo, max(arrival_time) AS hi FROM good),
+grid AS (
+  SELECT unnest(generate_series(
+           to_timestamp(ceil(epoch(lo) / 3600) * 3600)::TIMESTAMP,
+           to_timestamp(ceil(epoch(hi) / 3600) * 3600)::TIMESTAMP, INTERVAL 1 HOUR)) AS as_of
+  FROM bounds WHERE lo IS NOT NULL),
+ranked AS (
+  SELECT as_of, g.*, row_number() OVER (PARTITION BY as_of ORDER BY arrival_time DESC, topic DESC,
+                                                 "partition" DESC, "offset" DESC) AS r
+  FROM grid JOIN good g ON g.arrival_time <= grid.as_of)
+SELECT as_of, count(*) AS total_incidents, count(*) FILTER (WHERE critical) AS critical_incidents,
+       count(DISTINCT source_id) AS unique_sources
+FROM ranked WHERE r <= 100 GROUP BY as_of"""
