@@ -17,7 +17,7 @@ from itertools import repeat
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -124,3 +124,8 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
         found = found.mapInArrow(scan, schema)
     return found.withColumn("hit_words", F.aggregate(
         "hits", F.lit(0).cast("bigint"), lambda n, h: n + h["stop"] - h["first"]))
+
+
+def is_contaminated() -> Column:
+    """Whether benchmark items make up at least a twentieth of a text's words, by the result of ``find_benchmark``."""
+    return (F.col("hit_words") > 0) & (F.col("hit_words") * 20 >= F.col("words"))

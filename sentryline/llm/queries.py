@@ -20,11 +20,7 @@ def benchmark_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
     return found.select(
         "doc_id", F.col("words").alias("n_words"), F.col("hit_words").alias("n_hit"),
         F.size("items").cast("bigint").alias("n_items"), F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
-        is_contaminated().alias("contaminated"))
-
-
-def is_contaminated():
-    return (F.col("hit_words") > 0) & (F.col("hit_words") * 20 >= F.col("words"))
+        decontaminate.is_contaminated().alias("contaminated"))
 
 
 def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
