@@ -8,6 +8,7 @@ state, published snapshots) live under the folder named by
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -20,11 +21,11 @@ def use_utc(spark: SparkSession) -> None:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session.
+    """The checkpoint folder of the session, which all executors must share.
 
-    Reads ``spark.checkpoint.dir``.  When the session names none, a folder in
-    the SQL warehouse is used, since a machine-local folder would not survive
-    the loss of an executor.
+    It is the one named by ``spark.checkpoint.dir`` or set on the context.  A
+    session on one machine that names none gets a temporary folder; on a
+    cluster that is an error, since other executors would not see its files.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -32,9 +33,10 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     named = spark.conf.get("spark.checkpoint.dir", None)
     if not named:
-        # Unset: use a folder in the warehouse, which clusters keep on shared storage.
-        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-        named = f"{warehouse}/_checkpoints"
+        master = sc.master
+        if not master.startswith("local") or master.startswith("local-cluster"):
+            raise ValueError("spark.checkpoint.dir is unset; name a folder that all executors share")
+        named = tempfile.mkdtemp(prefix="sentryline-")
     sc.setCheckpointDir(named)
     return sc.getCheckpointDir() or named
 
