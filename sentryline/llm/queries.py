@@ -8,8 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sentryline.llm import decontaminate, lines, mixing, simhash
-from sentryline.llm.texts import word_count
+from sentryline.llm import decontaminate, language, lines, mixing, pages, quality, simhash
+from sentryline.llm.texts import fold, word_count
 from sentryline.sources.tables import read_table
 
 
@@ -37,3 +37,27 @@ def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
 def repeated_lines_removed(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document without the passages that occur earlier in the corpus."""
     return lines.drop_repeated_lines(read_table(spark, base_dir, "documents"))
+
+
+def predicted_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Language of every document, by a model of four fifths of those with a known one."""
+    docs = read_table(spark, base_dir, "documents")
+    model = language.train(docs.where(fold("doc_id", 5) != 0))
+    return language.identify(docs, model).select(
+        "doc_id", (fold("doc_id", 5) == 0).alias("held_out"), "lang_pred", "score")
+
+
+def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quality of every document, by a model of three quarters of the labelled ones."""
+    docs = read_table(spark, base_dir, "documents")
+    model = quality.train(docs, read_table(spark, base_dir, "labels").where(fold("doc_id", 4) != 2))
+    return quality.score_quality(docs, model).select(
+        "doc_id", (fold("doc_id", 4) == 2).alias("held_out"), "score",
+        F.when(F.col("score") >= 0.7, 1).otherwise(0).alias("predicted"))
+
+
+def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Main text of every page, with scores learned from the pages that mark their article."""
+    table = read_table(spark, base_dir, "pages")
+    return pages.extract(table, pages.train(table), ["page_id", "url"]).select(
+        "page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))

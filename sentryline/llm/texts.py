@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 # A word is a run of anything but a space or the ASCII controls tab to carriage return.
@@ -23,32 +24,34 @@ def fold(id_column: str, folds: int) -> Column:
     return F.coalesce(F.crc32(F.col(id_column).cast("string").cast("binary")) % folds, F.lit(0))
 
 
-def map_texts(df: DataFrame, id_column: str, text_column: str, added: str,
+def map_texts(df: DataFrame, kept: str | list[str], text_column: str, added: str,
               compute: Callable[[Iterator[list[str]]], Iterator[dict[str, list]]]) -> DataFrame:
-    """One row per input row: its id and the columns ``added`` (DDL).
+    """One row per input row: the columns ``kept`` and the new columns ``added`` (DDL).
 
     ``compute`` is called once per task with an iterator over lists of texts
     (NULL read as empty) and yields the new columns for each list.  Lists
     follow the Arrow batches, so a task holds one batch at a time.
     """
-    kept = df.select(F.col(id_column), F.coalesce(F.col(text_column).cast("string"), F.lit("")).alias("text"))
-    schema = StructType([kept.schema[0], *StructType.fromDDL(added)])
-    names = [f.name for f in schema]
+    kept = [kept] if isinstance(kept, str) else kept
+    rows = df.select(*kept, F.coalesce(F.col(text_column).cast("string"), F.lit("")).alias("_text"))
+    schema = StructType([*rows.schema[:-1], *StructType.fromDDL(added)])
+    types = {f.name: to_arrow_type(f.dataType) for f in schema[len(kept):]}
+    names = schema.names
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids = []
+        waiting = []
 
         def texts() -> Iterator[list[str]]:
             for batch in batches:
                 if batch.num_rows:
-                    ids.append(batch.column(0))
-                    yield batch.column(1).to_pylist()
+                    waiting.append(batch.columns[:-1])
+                    yield batch.columns[-1].to_pylist()
 
         for columns in compute(texts()):
             yield pa.RecordBatch.from_arrays(
-                [ids.pop(0), *(pa.array(columns[n]) for n in names[1:])], names=names)
+                [*waiting.pop(0), *(pa.array(columns[n], t) for n, t in types.items())], names=names)
 
-    return kept.mapInArrow(run, schema)
+    return rows.mapInArrow(run, schema)
 
 
 def sample_rows(df: DataFrame, id_column: str, size: int, per: str | None = None) -> DataFrame:
