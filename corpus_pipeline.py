@@ -9,11 +9,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sentryline.llm import decontaminate, lines, mixing, simhash
+from sentryline.llm import decontaminate, language, lines, mixing, simhash
 from sentryline.llm.texts import word_count
 from sentryline.session import scratch_path
 from sentryline.sources.tables import read_table
 
+# A text in a script or language unlike all known ones scores 0.25; a single common word scores more.
+LEAST_LANGUAGE_SCORE = 0.27
+
+
+def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drops documents without letters and those unlike every language that the table names.
+
+    Rows with the same id stay or go together; rows without one stay.
+    """
+    found = language.identify(docs, language.train(docs))
+    unknown = found.where((F.col("lang_pred") == language.UNKNOWN) | (F.col("score") < LEAST_LANGUAGE_SCORE))
+    return docs.join(unknown.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Takes passages of three or more lines that occur in an earlier document out of the texts."""
@@ -41,6 +54,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 STAGES = [
+    ("language", keep_known_languages),
     ("line dedup", drop_repeated_lines),
     ("near-duplicates", drop_near_duplicates),
     ("decontamination", drop_contaminated),
