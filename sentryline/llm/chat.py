@@ -1,7 +1,7 @@
 """Conversations as training text, with the place of every turn and a loss mask.
 
 A template is any function from a list of messages to a text; nothing is known
-about how it works.  The text is rendered after every turn.  What a turn adds to
+about how it works.  The conversation is rendered after every turn.  What a turn adds to
 the output of the turns before it is its span.  A template that changes earlier
 output is noticed, since the new output doesn't begin with the old one.  Inside a
 turn's span, the message text lies between what stays the same when only the text
@@ -13,7 +13,6 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Callable, Iterator
-from os.path import commonprefix
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -24,6 +23,7 @@ from pyspark.sql.types import StructType
 Message = dict[str, str]
 Template = Callable[[list[Message]], str]
 
+CONTEXT = 8  # turns
 START, END = "<|im_start|>", "<|im_end|>"
 _SPANS = ("array<struct<role:string,start:bigint,end:bigint,text_start:bigint,text_end:bigint,loss:boolean>>")
 
@@ -60,28 +60,52 @@ def read_turns(formatted: str) -> list[tuple[str, str]]:
     return turns
 
 
-def render(messages: list[Message], template: Template, learn: str = "assistant") -> tuple[str, list[dict], list[int]]:
+def shared(a: str, b: str) -> int:
+    """How many characters both texts start with."""
+    low, high = 0, min(len(a), len(b))
+    while low < high:
+        middle = (low + high + 1) // 2
+        low, high = (middle, high) if a[low:middle] == b[low:middle] else (low, middle - 1)
+    return low
+
+
+def render(messages: list[Message], template: Template, learn: str = "assistant",
+           context: int | None = CONTEXT) -> tuple[str, list[dict], list[int]]:
     """The formatted text, the turns' spans, and the numbers of turns at which earlier output changed.
 
     Spans hold character positions.  ``loss`` marks the turns of the role to be
-    learned.  After a change of earlier output, the spans found so far no longer
-    fit: they are dropped and the next one starts where the outputs part.
+    learned.  A turn is rendered after ``context`` to twice as many turns before
+    it, so that a long conversation's cost grows with its length.  If the pieces
+    found in this way don't add up to the whole conversation's rendering, or
+    earlier output changes, all is done again with every turn's full prefix.
+    After a change of earlier output, the spans found so far no longer fit: they
+    are dropped and the next one starts where the outputs part.
     """
-    before, spans, rewrites = template([]) if not messages else "", [], []
+    whole = template(messages)
+    before, first, done, pieces, spans, rewrites = "", 0, 0, [], [], []
     for k, message in enumerate(messages):
-        now = template(messages[:k + 1])
-        if not now.startswith(before):
+        if context and first < (k // context - 1) * context:
+            first = (k // context - 1) * context
+            before = template(messages[first:k])
+        now = template(messages[first:k + 1])
+        start = shared(before, now)
+        if start < len(before):
+            if context:
+                return render(messages, template, learn, None)
             rewrites.append(k)
             spans.clear()
-        start = len(commonprefix([before, now]))
         # Two texts that differ in their first and last character show where the text stands.
-        one, two = (template([*messages[:k], {**message, "text": probe}]) for probe in ("a", "b"))
-        head = len(commonprefix([one, two]))
+        one, two = (template([*messages[first:k], {**message, "text": probe}]) for probe in ("a", "b"))
+        head = shared(one, two)
         tail = len(one) - head - 1
-        spans.append({"role": message["role"], "start": start, "end": len(now), "text_start": head,
-                      "text_end": len(now) - tail, "loss": message["role"] == learn})
-        before = now
-    return before, spans, rewrites
+        shift = done - len(before)
+        spans.append({"role": message["role"], "start": start + shift, "end": len(now) + shift,
+                      "text_start": head + shift, "text_end": len(now) - tail + shift, "loss": message["role"] == learn})
+        pieces.append(now[start:])
+        before, done = now, shift + len(now)
+    if context and "".join(pieces) != whole:
+        return render(messages, template, learn, None)
+    return whole, spans, rewrites
 
 
 def format_conversations(turns: DataFrame, template: Template = marked_turns, learn: str = "assistant",
@@ -91,9 +115,7 @@ def format_conversations(turns: DataFrame, template: Template = marked_turns, le
     ``turns`` has an id, ``turn``, ``role`` and ``text``.  Turns are put in order
     of their number (NULL first), then role and text; repeated rows are repeated
     turns, NULL roles and texts are empty, and other columns are ignored.  A NULL
-    id is a conversation of its own.  Since the template may do anything, each
-    turn needs a rendering of all before it, so a conversation's cost grows with
-    the square of its turns; different conversations are independent.
+    id is a conversation of its own.
     """
     turn = F.struct("turn", *[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("role", "text")])
     whole = turns.groupBy(id_column).agg(F.sort_array(F.collect_list(turn)).alias("messages"))

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sentryline.llm import decontaminate, language, lines, mixing, pages, quality, simhash
+from sentryline.llm import decontaminate, language, lines, mixing, modelling, pages, quality, simhash
 from sentryline.llm.texts import fold, word_count
 from sentryline.sources.tables import read_table
 
@@ -61,3 +61,11 @@ def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
     table = read_table(spark, base_dir, "pages")
     return pages.extract(table, pages.train(table), ["page_id", "url"]).select(
         "page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
+def text_likelihoods(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How likely every document's text is, by a language model of four fifths of them."""
+    docs = read_table(spark, base_dir, "documents")
+    held_out = fold("doc_id", 5) == 1
+    return modelling.score_texts(docs, docs.where(~held_out)).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
