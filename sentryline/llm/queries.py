@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sentryline.llm import decontaminate, language, lines, mixing, modelling, pages, quality, simhash
+from sentryline.llm import decontaminate, language, lines, mixing, modelling, neighbours, pages, quality, simhash
 from sentryline.llm.texts import fold, word_count
 from sentryline.sources.tables import read_table
 
@@ -69,3 +69,8 @@ def text_likelihoods(spark: SparkSession, base_dir: str) -> DataFrame:
     held_out = fold("doc_id", 5) == 1
     return modelling.score_texts(docs, docs.where(~held_out)).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 nearest rows found for every twentieth vector."""
+    return neighbours.search(read_table(spark, base_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
