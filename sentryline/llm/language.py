@@ -105,7 +105,7 @@ def fit(rows: list[tuple[str, list[int]]], landmarks: int, ridge: float) -> Lang
 
 def train(labelled: DataFrame, per_language: int = 400, landmarks: int = 60, ridge: float = 1.0,
           id_column: str = "doc_id", text_column: str = "text", language_column: str = "lang") -> LanguageModel:
-    """Train on at most ``per_language`` documents of each language, ``landmarks`` of them as landmarks.
+    """Train on about ``per_language`` documents of each language, ``landmarks`` of them as landmarks.
 
     Rows without a language or without letters are left out.  With no rows left,
     the model answers ``und``.

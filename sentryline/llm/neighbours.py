@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sentryline.llm.texts import sample_rows
+
 BLOCK_ROWS = 8192  # stored vectors, and queries, that one task compares at a time
 
 
@@ -177,7 +179,7 @@ def search(vectors: DataFrame, is_query: Column, k: int = 20, partitions: int =
                           ).where(F.col("id").isNotNull() & usable(F.col("vector")))
     length = rows.agg(F.mode(F.size("vector"))).first()[0]
     rows = rows.where(F.size("vector") == F.lit(length))
-    chosen = rows.orderBy(F.xxhash64("id"), "id").limit(sample).select("vector").toArrow().column(0)
+    chosen = sample_rows(rows, "id", sample).orderBy("id").select("vector").toArrow().column(0)
     router, probes = (train(matrix(chosen).astype(float), partitions, recall) if len(chosen) >= 8 * partitions
                       else (None, 1))  # too few vectors to divide
 

@@ -143,7 +143,7 @@ def fit(values: np.ndarray, labels: np.ndarray, rounds: int = 150, pairs: int =
 
 def train(docs: DataFrame, labels: DataFrame, sample: int = 20_000, id_column: str = "doc_id",
           text_column: str = "text", label_column: str = "quality") -> QualityModel:
-    """Train on at most ``sample`` labelled documents.
+    """Train on about ``sample`` labelled documents.
 
     Labels are 0 or 1; rows with a NULL label and labels without a document are
     left out.  With no rows left, every text scores 0.5.

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -55,15 +55,14 @@ def map_texts(df: DataFrame, kept: str | list[str], text_column: str, added: str
 
 
 def sample_rows(df: DataFrame, id_column: str, size: int, per: str | None = None) -> DataFrame:
-    """A repeatable sample of at most ``size`` rows, or ``size`` for each value of ``per``.
+    """A repeatable random sample of about ``size`` rows, or of ``size`` for each value of ``per``.
 
-    Rows are ranked by a hash of their id.  Only ids are ranked; the bounded
-    list of chosen ids then selects the whole rows.
+    A row is taken if a hash of its id, as a fraction, lies below the share wanted.
+    So every task picks its own rows; only the counts are gathered, one for each
+    value of ``per``.  Inputs of up to ``size`` rows are taken whole.
     """
-    order = [F.xxhash64(F.col(id_column)), F.col(id_column)]
+    fraction = F.shiftrightunsigned(F.xxhash64(F.lit("sample"), F.col(id_column)), 11) / float(2 ** 53)
     if per is None:
-        ids = df.select(id_column).orderBy(*order).limit(size)
-    else:
-        rank = F.row_number().over(Window.partitionBy(per).orderBy(*order))
-        ids = df.select(id_column, per).withColumn("_rank", rank).where(F.col("_rank") <= size).select(id_column)
-    return df.join(F.broadcast(ids.distinct()), id_column, "left_semi")
+        return df.where(fraction < size / max(df.count(), 1))
+    counts = df.groupBy(per).agg((F.lit(float(size)) / F.count(F.lit(1))).alias("_share"))
+    return df.join(F.broadcast(counts), per).where(fraction < F.col("_share")).drop("_share")
