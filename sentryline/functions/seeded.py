@@ -1,6 +1,6 @@
 """Reproducible uniform draws from a seed, a salt and a row key.
 
-``u = int(first 8 hex digits of md5("seed:salt:key"), 16) / 2**32`` lies in
+``u = int(first 13 hex digits of md5("seed:salt:key"), 16) / 2**52`` lies in
 [0, 1) and depends only on its inputs, never on partitioning or file order.
 Different salts give independent draws for the same row.
 """
@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 def uniform(seed: int, salt: str, key: Column) -> Column:
     digest = F.md5(F.concat(F.lit(f"{seed}:{salt}:"), key.cast("string")))
-    return (F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint")
-            / F.lit(4294967296.0))
+    return (F.conv(F.substring(digest, 1, 13), 16, 10).cast("bigint")
+            / F.lit(float(2 ** 52)))
 
 
 def choose(labels: list[str], u: Column) -> Column:

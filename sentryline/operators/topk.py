@@ -21,6 +21,10 @@ def newest(df: DataFrame, n: int, order: list[str] | None = None,
            key: list[str] | None = None) -> DataFrame:
     """The ``n`` newest distinct rows by descending ``order`` (per group)."""
     order = order or model.ARRIVAL_ORDER
+    # Spark limits groups in the map tasks only up to this rank.
+    limit, conf = "spark.sql.optimizer.windowGroupLimitThreshold", df.sparkSession.conf
+    if n > int(conf.get(limit)):
+        conf.set(limit, n)
     key = key or model.RECORD_KEY
     sort: list[Column] = [F.col(c).desc_nulls_last() for c in order]
     w = Window.orderBy(*sort)

@@ -148,7 +148,7 @@ def dashboard_kpis_as_of(spark: SparkSession, base_dir: str,
                                   * 3600)
         n_times = None
     else:
-        stamps = sorted(times)
+        stamps = sorted(set(times))
         grid = spark.createDataFrame([(t,) for t in stamps], "as_of timestamp")
         listed = F.array(*[F.lit(t).cast("timestamp") for t in stamps])
         due = F.array_min(F.filter(listed, lambda t: t >= F.col("arrival_time")))

@@ -15,6 +15,7 @@ from sentryline import model
 from sentryline.functions import rules
 from sentryline.functions.mapgrid import cell_x, cell_y
 from sentryline.functions.times import format_text, utc_hour
+from sentryline.operators.lookup import bounded_broadcast
 from sentryline.operators.topk import newest
 from sentryline.plans import base
 from sentryline.sources import tables
@@ -42,9 +43,10 @@ def with_city_count(reports: DataFrame) -> DataFrame:
     """Attach each report's city total within the same input (NULL city: 0).
 
     The per-city totals are aggregated first (partial aggregation keeps a hot
-    city cheap) and joined back; the join side has one row per city.
+    city cheap) and joined back.  They are broadcast after a check of their number,
+    so the reports of a hot city stay where they are.
     """
-    counts = city_counts_of(reports).withColumnRenamed("reports", "city_count")
+    counts = bounded_broadcast(city_counts_of(reports).withColumnRenamed("reports", "city_count"))
     joined = reports.join(counts, "city", "left")
     return joined.withColumn("city_count", F.coalesce(F.col("city_count"), F.lit(0)))
 

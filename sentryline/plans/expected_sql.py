@@ -474,8 +474,8 @@ FROM (SELECT DISTINCT report_id, city FROM crime_history) h LEFT JOIN gazetteer
 
 
 def _uniform(salt: str, key: str, seed: int = 42) -> str:
-    return (f"(CAST('0x' || substr(md5('{seed}:{salt}:' || CAST({key} AS VARCHAR)), 1, 8) AS BIGINT)"
-            f" / 4294967296.0)")
+    return (f"(CAST('0x' || substr(md5('{seed}:{salt}:' || CAST({key} AS VARCHAR)), 1, 13) AS BIGINT)"
+            f" / 4503599627370496.0)")
 
 
 _LABELS = ("['CCTV_CAM_01', 'CCTV_CAM_04', 'POLICE_RADIO_DISPATCH', 'CITIZEN_SOS_APP', "

@@ -5,7 +5,7 @@ from __future__ import annotations
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -15,7 +15,7 @@ from sentryline.functions.times import format_text, parse_utc
 from sentryline.operators.lookup import bounded_broadcast, geocode
 from sentryline.operators.ordering import number_rows
 from sentryline.plans import base
-from sentryline.session import use_utc
+from sentryline.session import scratch_path, use_utc
 from sentryline.sources import tables
 
 DEFAULT_SEED = 42
@@ -106,7 +106,7 @@ def wire_message(df: DataFrame) -> DataFrame:
 def replay_history_feed(spark: SparkSession, base_dir: str, n: int | None = None,
                         seed: int = DEFAULT_SEED, start: str = DEFAULT_START,
                         spacing_seconds: int = DEFAULT_SPACING_SECONDS) -> DataFrame:
-    """The producer's replay feed as messages: draw, tag, stamp, place, encode."""
+    """The producer's replay feed: draw, tag, stamp, place, encode, write to a message folder and read it back."""
     use_utc(spark)
     drawn, hist, _ = _draws(spark, base_dir, n, seed)
     out_cols = ["draw_id", "report_id", "source_id", "event_time", "latitude", "longitude", "value"]
@@ -117,25 +117,53 @@ def replay_history_feed(spark: SparkSession, base_dir: str, n: int | None = None
                             F.lit(b"").alias("value"))
         return empty.limit(0)
     t0 = F.unix_seconds(F.to_timestamp(F.lit(start)))
-    key = F.col("draw_id")
-    placed = geocode(drawn, tables.read_gazetteer(spark, base_dir), lat_col="_clat",
+    event_time = format_text(F.timestamp_seconds(t0 + F.col("draw_id") * F.lit(spacing_seconds)))
+    folder = scratch_path(spark, "replay")
+    publish_messages(_messages(spark, base_dir, drawn, "draw_id", event_time, seed), folder, "draw_id")
+    return spark.read.parquet(folder).select(*out_cols)
+
+
+def _messages(spark: SparkSession, base_dir: str, reports: DataFrame, number: str, event_time: Column,
+              seed: int) -> DataFrame:
+    """History rows with a source, a time, a place near their city and the message that says so."""
+    key = F.col(number)
+    placed = geocode(reports, tables.read_gazetteer(spark, base_dir), lat_col="_clat",
                      lon_col="_clon", flag_col=None)
-    feed = placed.select(
+    return wire_message(placed.select(
         "*",
         seeded.choose(model.SOURCE_LABELS, seeded.uniform(seed, "source", key)).alias("source_id"),
-        format_text(F.timestamp_seconds(t0 + key * F.lit(spacing_seconds))).alias("event_time"),
+        event_time.alias("event_time"), F.col("date_reported").alias("original_date"),
         seeded.jitter(F.col("_clat"), seeded.uniform(seed, "lat", key),
                       model.JITTER_DEGREES).alias("latitude"),
         seeded.jitter(F.col("_clon"), seeded.uniform(seed, "lon", key),
-                      model.JITTER_DEGREES).alias("longitude"))
-    return wire_message(feed).select(*out_cols)
+                      model.JITTER_DEGREES).alias("longitude")))
+
 
+def publish_messages(messages: DataFrame, folder: str, number: str) -> None:
+    """Write messages as a landed topic: one record per row, which ``number`` tells from all others.
 
-def publish_messages(messages: DataFrame, folder: str) -> None:
-    """Write replay messages as a landed-topic folder (one JSON message per row)."""
-    (messages.select(F.lit(None).cast("binary").alias("key"), "value",
-                     F.lit(model.TOPIC).alias("topic"))
-     .write.mode("append").parquet(folder))
+    The number is the record's offset.  A rerun into the same folder replaces the
+    messages.  Other columns are written along; the topic's readers ignore them.
+    """
+    (messages.withColumns({
+        "key": F.lit(None).cast("binary"), "topic": F.lit(model.TOPIC), "partition": F.lit(0),
+        "offset": F.col(number).cast("bigint"), "timestamp": F.current_timestamp(), "timestamp_type": F.lit(0)})
+     .write.mode("overwrite").parquet(folder))
+
+
+def publish_history_reports(spark: SparkSession, base_dir: str, seed: int = DEFAULT_SEED,
+                            stamp: str = DEFAULT_START) -> DataFrame:
+    """Publish every history report once as a message, then read the topic back as typed reports."""
+    use_utc(spark)
+    reports = base.distinct_history(spark, base_dir)
+    folder = scratch_path(spark, "published")
+    publish_messages(_messages(spark, base_dir, reports, "report_id", F.lit(stamp), seed),
+                     tables.table_path(folder, "report_messages"), "report_id")
+    read = base.topic_records(spark, folder)
+    history = tables.read_table(spark, folder, "report_messages").select("offset", "original_date")
+    return read.join(history, "offset").select(
+        "topic", "partition", "offset", "report_number", "event_time", "source_id", "original_date", "city",
+        "description", "weapon", "latitude", "longitude", "is_corrupt")
 
 
 def enrich_history_reports(spark: SparkSession, base_dir: str, seed: int = DEFAULT_SEED,

@@ -51,15 +51,14 @@ def read_topic_stream(spark: SparkSession, base_dir: str,
                       files_per_trigger: int | None = None) -> DataFrame:
     """The landed topic as a file stream with the topic source's columns.
 
-    Files named ``<name>.parquet`` (or files inside a folder of that name) are
-    picked up in modification order; each trigger reads at most
-    ``files_per_trigger`` new files.
+    The table ``<name>.parquet`` may be one file or a folder of files; these are
+    picked up in modification order, at most ``files_per_trigger`` at a time.
     """
-    reader = (spark.readStream.schema(model.TOPIC_SCHEMA)
-              .option("pathGlobFilter", f"{name}.parquet"))
+    reader = spark.readStream.schema(model.TOPIC_SCHEMA)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return spread_stream(reader.parquet(base_dir))
+    # A stream takes a single file only by a pattern; this one matches just the table's own path.
+    return spread_stream(reader.parquet(table_path(base_dir, name)[:-1] + "[t]"))
 
 
 def spread_stream(stream: DataFrame, partitions: int | None = None) -> DataFrame:
