@@ -3,8 +3,10 @@
 The decoder parses each payload once against the fixed report schema.  A
 record is corrupt when its value is NULL, empty, not one complete JSON
 object, or when a schema field has the wrong JSON type (a quoted latitude).
-Malformed text and wrong types are told apart by a second, schema-less parse
-that runs only for the few records the first parse rejected.
+Spark's parser is lenient: it turns numbers into text, ignores what follows the
+object and takes single quotes.  So the payload's form is also checked by
+patterns.  A flat object passes the first one; nested values are folded away
+only in payloads that don't.
 """
 
 from __future__ import annotations
@@ -27,8 +29,35 @@ PAYLOAD_SCHEMA = T.StructType(
 _NAN_TEXT = '"NaN"'
 
 
-def _text_field(c: Column) -> Column:
-    return F.when(c == F.lit(_NAN_TEXT), F.lit(None).cast("string")).otherwise(c)
+# Patterns see the payload without escape pairs, so every quote in it starts or ends a string.
+_VALUE = r'(?:"[^"]*+"|-?\d+(?:\.\d+)?(?:[eE][+-]?\d+)?|true|false|null|NaN)'
+_MEMBERS = rf'(?:"[^"]*+"\s*:\s*{_VALUE}\s*(?:,(?=\s*")\s*|(?=\}})))*+'
+_FLAT_OBJECT = rf"^\s*\{{\s*{_MEMBERS}\}}\s*$"
+_INNER_VALUE = (rf"\[\s*(?:{_VALUE}\s*(?:,(?!\s*\])\s*|(?=\])))*+\]"
+                rf"|(?<=[:,\[\s])(?<!^)\{{\s*{_MEMBERS}\}}(?=\s*[,\]}}])")
+_NESTED_LEVELS = 8
+
+
+def _is_object(plain: Column) -> Column:
+    """Whether the text is one complete JSON object, with values nested up to eight deep."""
+    folded = plain
+    for _ in range(_NESTED_LEVELS):
+        folded = F.regexp_replace(folded, _INNER_VALUE, "null")
+    return F.when(plain.rlike(_FLAT_OBJECT), True).otherwise(folded.rlike(_FLAT_OBJECT))
+
+
+def _wrong_type(names: list[str], dtype: T.DataType) -> str:
+    """A pattern for one of the fields with a value that is neither of its type nor missing."""
+    right = '"' if isinstance(dtype, T.StringType) else r"-?\d"
+    return rf'"(?:{"|".join(names)})"\s*:\s*(?!{right}|null\b|NaN\b|\s)'
+
+
+_WRONG_TYPES = "|".join(_wrong_type([wire], dtype) for wire, _, dtype in model.PAYLOAD_FIELDS)
+
+
+def _text_field(c: Column, wire: str, plain: Column) -> Column:
+    missing = (c == F.lit(_NAN_TEXT)) & plain.rlike(rf'"{wire}"\s*:\s*NaN\b')
+    return F.when(missing, F.lit(None).cast("string")).otherwise(c)
 
 
 def _number_field(c: Column) -> Column:
@@ -57,27 +86,29 @@ def decode_reports(raw: DataFrame) -> DataFrame:
         "topic", "partition", "offset",
         F.col("timestamp").alias("arrival_time"),
         F.col("value"),
-        F.inline(F.array(F.struct(payload.alias("j")))),
+        F.inline(F.array(F.struct(payload.alias("j"), F.regexp_replace(text, r"\\.", "").alias("plain")))),
     )
+    plain = F.col("plain")
     j = F.col("j")
     bad_text = j[CORRUPT_FIELD].isNotNull()
-    not_object = F.from_json(F.col("value").cast("string"),
-                             "map<string,string>").isNull()
+    clash = plain.rlike(_WRONG_TYPES)
     reason = (F.when(F.col("value").isNull(), F.lit("null_value"))
               .when(F.octet_length("value") == 0, F.lit("empty_value"))
               .when(j.isNull(), F.lit("malformed_json"))
-              .when(bad_text & not_object, F.lit("malformed_json"))
-              .when(bad_text, F.lit("bad_field_type")))
+              .when(~_is_object(plain), F.lit("malformed_json"))
+              .when(bad_text | clash, F.lit("bad_field_type")))
     fields = []
     for wire, column, dtype in model.PAYLOAD_FIELDS:
         c = j[wire]
         if isinstance(dtype, T.StringType):
-            c = _text_field(c)
+            c = _text_field(c, wire, plain)
         elif isinstance(dtype, T.DoubleType):
             c = _number_field(c)
-        fields.append(c.alias(column))
-    return (parsed.select("topic", "partition", "offset", "arrival_time", "value",
-                          *fields, reason.alias("reason"))
+        lost = (F.col("reason") == "malformed_json") | (
+            (F.col("reason") == "bad_field_type") & plain.rlike(_wrong_type([wire], dtype)))
+        fields.append(F.when(lost, F.lit(None).cast(dtype)).otherwise(c).alias(column))
+    return (parsed.withColumn("reason", reason)
+            .select("topic", "partition", "offset", "arrival_time", "value", *fields, "reason")
             .select(
                 "topic", "partition", "offset", "arrival_time", "value",
                 "report_number", "source_id",
@@ -106,8 +137,9 @@ def decode_dynamic(raw: DataFrame) -> DataFrame:
                     {"mode": "PERMISSIVE"})
     return (raw.select("topic", "partition", "offset", m.alias("m"))
             .where(F.col("m").isNotNull())
-            .select("topic", "partition", "offset",
-                    F.explode(F.col("m")).alias("json_key", "json_value"))
+            .select("topic", "partition", "offset", F.map_entries("m").alias("m"))
+            .select("topic", "partition", "offset", F.inline(F.filter("m", lambda pair, i: ~F.array_contains(
+                F.slice(F.col("m.key"), i + 2, F.size("m")), pair["key"]))).alias("json_key", "json_value"))
             .select("topic", "partition", "offset", "json_key",
                     F.when(F.col("json_value") == F.lit(_NAN_TEXT),
                            F.lit(None).cast("string"))
