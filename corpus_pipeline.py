@@ -14,17 +14,17 @@ from sentryline.llm.texts import word_count
 from sentryline.session import scratch_path
 from sentryline.sources.tables import read_table
 
-# A text in a script or language unlike all known ones scores 0.25; a single common word scores more.
-LEAST_LANGUAGE_SCORE = 0.27
-
-
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents without letters and those unlike every language that the table names.
 
-    Rows with the same id stay or go together; rows without one stay.
+    Such a text scores about one over the number of languages; a single common
+    word scores more.  Rows with the same id stay or go together; rows without
+    one stay.
     """
-    found = language.identify(docs, language.train(docs))
-    unknown = found.where((F.col("lang_pred") == language.UNKNOWN) | (F.col("score") < LEAST_LANGUAGE_SCORE))
+    model = language.train(docs)
+    least = 1 / len(model.languages) + 0.02 if len(model.languages) > 1 else 0
+    found = language.identify(docs, model)
+    unknown = found.where((F.col("lang_pred") == language.UNKNOWN) | (F.col("score") < least))
     return docs.join(unknown.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
 
