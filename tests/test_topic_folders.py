@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 from compare import diff
 from landing import land, split_topic
 from sentryline.plans import dashboard, history, ingest, streams
-from sentryline.sources.tables import read_topic_stream
 from sentryline.streaming.sinks import SnapshotTables
 
 
