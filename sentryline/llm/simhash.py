@@ -14,7 +14,6 @@ in the leading bits of a block meet.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from itertools import islice
 
 import numpy as np
