@@ -5,8 +5,8 @@ record is corrupt when its value is NULL, empty, not one complete JSON
 object, or when a schema field has the wrong JSON type (a quoted latitude).
 Spark's parser is lenient: it turns numbers into text, ignores what follows the
 object and takes single quotes.  So the payload's form is also checked by
-patterns.  A flat object passes the first one; nested values are folded away
-only in payloads that don't.
+patterns.  A flat object with the right types passes the first one; all others are
+tried only on payloads that don't.
 """
 
 from __future__ import annotations
@@ -30,7 +30,8 @@ _NAN_TEXT = '"NaN"'
 
 
 # Patterns see the payload without escape pairs, so every quote in it starts or ends a string.
-_VALUE = r'(?:"[^"]*+"|-?\d+(?:\.\d+)?(?:[eE][+-]?\d+)?|true|false|null|NaN)'
+_NUMBER = r"-?\d+(?:\.\d+)?(?:[eE][+-]?\d+)?"
+_VALUE = rf'(?:"[^"]*+"|{_NUMBER}|true|false|null|NaN)'
 _MEMBERS = rf'(?:"[^"]*+"\s*:\s*{_VALUE}\s*(?:,(?=\s*")\s*|(?=\}})))*+'
 _FLAT_OBJECT = rf"^\s*\{{\s*{_MEMBERS}\}}\s*$"
 _INNER_VALUE = (rf"\[\s*(?:{_VALUE}\s*(?:,(?!\s*\])\s*|(?=\])))*+\]"
@@ -52,6 +53,17 @@ def _wrong_type(names: list[str], dtype: T.DataType) -> str:
     return rf'"(?:{"|".join(names)})"\s*:\s*(?!{right}|null\b|NaN\b|\s)'
 
 
+def _well_typed() -> str:
+    """A pattern for a complete flat object whose schema fields all have their types."""
+    texts = [wire for wire, _, dtype in model.PAYLOAD_FIELDS if isinstance(dtype, T.StringType)]
+    numbers = [wire for wire, _, dtype in model.PAYLOAD_FIELDS if not isinstance(dtype, T.StringType)]
+    value = (rf'"(?:{"|".join(texts)})"\s*:\s*(?:"[^"]*+"|null|NaN)'
+             rf'|"(?:{"|".join(numbers)})"\s*:\s*(?:{_NUMBER}|null|NaN)'
+             rf'|"(?!(?:{"|".join(texts + numbers)})")[^"]*+"\s*:\s*{_VALUE}')
+    return rf'^\s*\{{\s*(?:(?:{value})\s*(?:,(?=\s*")\s*|(?=\}})))*+\}}\s*$'
+
+
+_WELL_TYPED_OBJECT = _well_typed()
 _WRONG_TYPES = "|".join(_wrong_type([wire], dtype) for wire, _, dtype in model.PAYLOAD_FIELDS)
 
 
@@ -80,23 +92,25 @@ def decode_reports(raw: DataFrame) -> DataFrame:
     text = F.col("value").cast("string")
     payload = F.from_json(text, PAYLOAD_SCHEMA,
                           {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD})
-    # The one-element inline is a barrier: filters on decoded fields stay above
-    # it, so the optimizer cannot copy the JSON parse into every predicate.
+    plain = F.when(text.contains("\\"), F.regexp_replace(text, r"\\.", "")).otherwise(text)
+    # A one-element inline is a barrier: filters on decoded fields stay above it,
+    # so the optimizer cannot copy the parse or the checks into every predicate.
     parsed = raw.select(
         "topic", "partition", "offset",
         F.col("timestamp").alias("arrival_time"),
         F.col("value"),
-        F.inline(F.array(F.struct(payload.alias("j"), F.regexp_replace(text, r"\\.", "").alias("plain")))),
+        F.inline(F.array(F.struct(payload.alias("j"), plain.alias("plain")))),
     )
     plain = F.col("plain")
     j = F.col("j")
     bad_text = j[CORRUPT_FIELD].isNotNull()
-    clash = plain.rlike(_WRONG_TYPES)
     reason = (F.when(F.col("value").isNull(), F.lit("null_value"))
               .when(F.octet_length("value") == 0, F.lit("empty_value"))
               .when(j.isNull(), F.lit("malformed_json"))
+              .when(~bad_text & plain.rlike(_WELL_TYPED_OBJECT), F.lit(None))
               .when(~_is_object(plain), F.lit("malformed_json"))
-              .when(bad_text | clash, F.lit("bad_field_type")))
+              .when(bad_text | plain.rlike(_WRONG_TYPES), F.lit("bad_field_type")))
+    checked = parsed.select("*", F.inline(F.array(F.struct(reason.alias("reason")))))
     fields = []
     for wire, column, dtype in model.PAYLOAD_FIELDS:
         c = j[wire]
@@ -107,7 +121,7 @@ def decode_reports(raw: DataFrame) -> DataFrame:
         lost = (F.col("reason") == "malformed_json") | (
             (F.col("reason") == "bad_field_type") & plain.rlike(_wrong_type([wire], dtype)))
         fields.append(F.when(lost, F.lit(None).cast(dtype)).otherwise(c).alias(column))
-    return (parsed.withColumn("reason", reason)
+    return (checked
             .select("topic", "partition", "offset", "arrival_time", "value", *fields, "reason")
             .select(
                 "topic", "partition", "offset", "arrival_time", "value",
