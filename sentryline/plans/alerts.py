@@ -95,20 +95,20 @@ def hourly_city_counts(spark: SparkSession, base_dir: str, length: str = "1 hour
 def daily_city_threat_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per UTC day and city: reports, critical weapons, critical minutes, sources."""
     r = _timed(spark, base_dir, ["weapon", "source_id"])
-    day = utc_day(F.col("event_time"))
-    daily = (r.groupBy(day.alias("day"), "city")
-             .agg(F.count(F.lit(1)).alias("reports"),
-                  F.count_if(is_critical_weapon(F.col("weapon"))).alias("critical_weapon_reports"),
-                  F.count_distinct("source_id").alias("unique_sources")))
-    minutes = (count_windows(r.select("event_time", "city"))
-               .where(F.col("threat_level") == model.CRITICAL)
-               .groupBy(utc_day(F.col("window_start")).alias("day"), "city")
-               .agg(F.count(F.lit(1)).alias("critical_minutes")))
-    joined = daily.join(minutes, (daily.day == minutes.day)
-                        & daily.city.eqNullSafe(minutes.city), "left")
-    return joined.select(daily.day, daily.city, "reports", "critical_weapon_reports",
-                         F.coalesce(F.col("critical_minutes"), F.lit(0)).alias("critical_minutes"),
-                         F.col("unique_sources").cast("bigint").alias("unique_sources"))
+    minute = F.window("event_time", "1 minute").alias("minute")
+    per_source = r.groupBy(minute, "city", "source_id").agg(
+        F.count(F.lit(1)).alias("reports"),
+        F.count_if(is_critical_weapon(F.col("weapon"))).alias("critical_weapon_reports"))
+    # A city-minute has one row per source; its level is noted on the first.
+    together = Window.partitionBy("minute", "city")
+    critical = ((threat_level(F.sum("reports").over(together)) == model.CRITICAL)
+                & (F.row_number().over(together.orderBy("source_id")) == 1))
+    return (per_source.withColumn("critical", critical)
+            .groupBy(utc_day(F.col("minute.start")).alias("day"), "city")
+            .agg(F.sum("reports").alias("reports"),
+                 F.sum("critical_weapon_reports").alias("critical_weapon_reports"),
+                 F.count_if("critical").alias("critical_minutes"),
+                 F.count_distinct("source_id").alias("unique_sources")))
 
 
 def threat_level_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -170,9 +170,10 @@ def alert_map_points(spark: SparkSession, base_dir: str) -> DataFrame:
 def rolling_average_city_counts(spark: SparkSession, base_dir: str,
                                 minutes: int = 5) -> DataFrame:
     """Reports per city in trailing windows of ``minutes``, sliding by one minute."""
-    r = _timed(spark, base_dir)
-    counted = sliding(r, "event_time", f"{minutes} minutes", "1 minute", ["city"],
-                      {"reports": F.count(F.lit(1))})
+    per_minute = tumbling(_timed(spark, base_dir), "event_time", "1 minute", ["city"],
+                          {"reports": F.count(F.lit(1))})
+    counted = sliding(per_minute, "window_start", f"{minutes} minutes", "1 minute", ["city"],
+                      {"reports": F.sum("reports")})
     return counted.withColumn("avg_per_minute", F.col("reports") / F.lit(float(minutes)))
 
 

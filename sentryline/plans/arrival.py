@@ -18,11 +18,12 @@ from sentryline import model
 from sentryline.functions import rules
 from sentryline.functions.times import seconds_between
 from sentryline.operators.ordering import number_rows, trailing_blocks
+from sentryline.operators.topk import newest
 from sentryline.plans import base
-from sentryline.session import use_utc
+from sentryline.session import checkpoint_root
 
 BLOCK_ROWS = 1_000_000
-# Largest number of per-block or per-time rows sent to every task.
+# Largest number of per-block rows sent to every task.
 SMALL_TABLE_ROWS = 200_000
 
 
@@ -122,51 +123,42 @@ def rolling_last100_kpis(spark: SparkSession, base_dir: str, n: int = 100,
         .where(F.col("_own")).drop("_own"))
 
 
-def _hour_grid(reports: DataFrame) -> DataFrame:
-    """Every UTC hour boundary from the first arrival (rounded up) to the last."""
-    bounds = reports.agg(F.min("arrival_time").alias("lo"), F.max("arrival_time").alias("hi"))
-    first = F.timestamp_seconds(F.ceil(F.unix_seconds("lo") / 3600) * 3600)
-    last = F.timestamp_seconds(F.ceil(F.unix_seconds("hi") / 3600) * 3600)
-    return bounds.where(F.col("lo").isNotNull()).select(
-        F.explode(F.sequence(first, last, F.expr("INTERVAL 1 HOUR"))).alias("as_of"))
-
-
 def dashboard_kpis_as_of(spark: SparkSession, base_dir: str,
                          times: list[datetime] | None = None, n: int = 100) -> DataFrame:
     """Headline figures over the ``n`` newest reports that had arrived by each time.
 
     ``times`` defaults to every UTC hour boundary across the arrivals.  Each
-    report is assigned to the first listed time at or after its arrival; the
-    running count of those assignments gives, per time, the position of its
-    newest report, and the ``n`` positions below it are looked up by number.
+    report is due at the first listed time at or after its arrival.  No time
+    shows more than the ``n`` newest of those due at once, so only these are
+    kept and numbered in order of arrival; a time then shows the last ``n``
+    numbers up to its own.
     """
-    use_utc(spark)
-    numbered, _ = _numbered_decodable(spark, base_dir)
+    checkpoint_root(spark)
+    reports = base.topic_records(spark, base_dir).where(F.col("decodable"))
     if times is None:
-        grid = _hour_grid(numbered)
-        due = F.timestamp_seconds(F.ceil(F.unix_micros("arrival_time") / F.lit(3_600_000_000))
-                                  * 3600)
-        n_times = None
+        due = F.timestamp_seconds(F.ceil(F.unix_micros("arrival_time") / F.lit(3_600_000_000)) * 3600)
     else:
-        stamps = sorted(set(times))
-        grid = spark.createDataFrame([(t,) for t in stamps], "as_of timestamp")
-        listed = F.array(*[F.lit(t).cast("timestamp") for t in stamps])
+        listed = F.array(*[F.lit(t).cast("timestamp") for t in sorted(set(times))]).cast("array<timestamp>")
         due = F.array_min(F.filter(listed, lambda t: t >= F.col("arrival_time")))
-        n_times = len(stamps)
-    latest_by_due = (numbered.withColumn("_due", due).where(F.col("_due").isNotNull())
-                     .groupBy("_due").agg(F.max("seq").alias("_last")))
-    # One row per listed time: the running maximum over time order is small.
-    cum = (grid.join(latest_by_due, grid.as_of == latest_by_due._due, "left")
-           .select("as_of", F.max("_last").over(
-               Window.orderBy("as_of").rowsBetween(Window.unboundedPreceding, 0)).alias("_top"))
-           .where(F.col("_top").isNotNull()))
-    wanted = cum.select("as_of", F.explode(F.sequence(
-        F.greatest(F.col("_top") - (n - 1), F.lit(1)), F.col("_top"))).alias("seq"))
-    if n_times is not None and n_times * n <= SMALL_TABLE_ROWS:
-        wanted = F.broadcast(wanted)
-    joined = wanted.join(numbered, "seq")
-    return joined.groupBy("as_of").agg(
+    reports = reports.select(*model.RECORD_KEY, "arrival_time", "weapon", "source_id", due.alias("due"))
+    kept = (newest(reports.where(F.col("due").isNotNull()), n, partition_by=["due"])
+            .select("due", "rank", "weapon", "source_id").checkpoint())
+    if times is None:
+        grid = kept.agg(F.sequence(F.min("due"), F.max("due"), F.expr("INTERVAL 1 HOUR")).alias("t")).select(
+            F.explode("t").alias("as_of"))
+    else:
+        grid = spark.createDataFrame([(t,) for t in sorted(set(times))], "as_of timestamp")
+    per_time = kept.groupBy("due").agg(F.count(F.lit(1)).alias("rows"))
+    # One row per listed time.
+    last = (grid.join(per_time, grid.as_of == per_time.due, "left")
+            .select("as_of", F.sum("rows").over(
+                Window.orderBy("as_of").rowsBetween(Window.unboundedPreceding, 0)).alias("last"))
+            .where(F.col("last").isNotNull()))
+    numbered = kept.join(last, kept.due == last.as_of).select(
+        (F.col("last") - F.col("rank") + 1).alias("number"), "weapon", "source_id")
+    shown = last.select("as_of", F.explode(F.sequence(
+        F.greatest(F.col("last") - (n - 1), F.lit(1)), F.col("last"))).alias("number"))
+    return shown.join(numbered, "number").groupBy("as_of").agg(
         F.count(F.lit(1)).alias("total_incidents"),
         F.count_if(rules.is_critical_weapon(F.col("weapon"))).alias("critical_incidents"),
         F.count_distinct("source_id").cast("bigint").alias("unique_sources"))
-

@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 
 from sentryline import model
 from sentryline.functions import rules
+from sentryline.functions.codec import decode_reports
 from sentryline.functions.mapgrid import cell_x, cell_y
 from sentryline.functions.times import format_text, utc_hour
 from sentryline.operators.lookup import bounded_broadcast
 from sentryline.operators.topk import newest
 from sentryline.plans import base
+from sentryline.session import use_utc
 from sentryline.sources import tables
 
 LATEST_COLUMNS = ["rank", "topic", "partition", "offset", "arrival_time", "event_time",
@@ -88,8 +90,28 @@ def latest_of(reports: DataFrame, n: int = 100) -> DataFrame:
 
 
 def _latest_decodable(spark, base_dir, n=100):
-    d = base.topic_records(spark, base_dir).where(F.col("decodable"))
-    return newest(d.select(*model.RECORD_KEY, *REPORT_FIELDS), n)
+    """The ``n`` newest decodable reports, decoding only recent records where these suffice.
+
+    The arrival time of a record shortly before the n-th newest one bounds the
+    scan of the payloads.  If too many records since then are broken, the bound
+    moves back, and at last the whole topic is decoded.
+    """
+    use_utc(spark)
+    raw = tables.read_topic(spark, base_dir)
+    for records in (2 * n, 64 * n):
+        oldest = (raw.select(F.unix_micros("timestamp").alias("t")).orderBy(F.col("t").desc_nulls_last())
+                  .limit(records).agg(F.min("t"), F.count("t")).first())
+        if oldest[1] < records:
+            break
+        recent = raw.where(F.col("timestamp") >= F.timestamp_micros(F.lit(oldest[0])))
+        latest = _newest_decodable(decode_reports(recent), n)
+        if latest.count() == n:
+            return latest
+    return _newest_decodable(base.topic_records(spark, base_dir), n)
+
+
+def _newest_decodable(decoded, n):
+    return newest(decoded.where(F.col("decodable")).select(*model.RECORD_KEY, *REPORT_FIELDS), n)
 
 
 def incident_kpis(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -47,27 +47,25 @@ def heat_grid_by_hour(spark: SparkSession, base_dir: str, zoom: int = 5,
 
 def marker_clusters_zoom_pyramid(spark: SparkSession, base_dir: str, min_zoom: int = 0,
                                  max_zoom: int = 18, cell_px: int = 80) -> DataFrame:
-    """Clusters for every zoom level from one scan and one shuffle.
-
-    Each report's cell is computed once at ``max_zoom``; its cell at a coarser
-    zoom ``z`` is that cell shifted right by ``max_zoom - z`` bits, which
-    equals the cell computed at ``z`` directly because pixel coordinates
-    scale by exact powers of two.  Every report fans out to one row per zoom
-    inside its map task, where partial aggregation collapses the coarse levels
-    before anything is shuffled.
+    """Clusters for every zoom level from one scan.
+
+    Reports are grouped by their cell at ``max_zoom`` first.  A cell's parent at a
+    coarser zoom ``z`` is that cell shifted right by ``max_zoom - z`` bits, which
+    equals the cell computed at ``z`` directly because pixel coordinates scale by
+    exact powers of two.  So only cells, not reports, are repeated per zoom.
     """
-    r = _located(spark, base_dir)
-    fine_x = cell_x(F.col("longitude"), max_zoom, cell_px)
-    fine_y = cell_y(F.col("latitude"), max_zoom, cell_px)
-    levels = r.select(fine_x.alias("_fx"), fine_y.alias("_fy"), "latitude", "longitude",
-                      F.explode(F.sequence(F.lit(min_zoom), F.lit(max_zoom))).alias("zoom"))
+    cells = (_located(spark, base_dir)
+             .groupBy(cell_x(F.col("longitude"), max_zoom, cell_px).alias("_fx"),
+                      cell_y(F.col("latitude"), max_zoom, cell_px).alias("_fy"))
+             .agg(F.count(F.lit(1)).alias("_n"), F.sum("latitude").alias("_lat"), F.sum("longitude").alias("_lon")))
+    levels = cells.select("*", F.explode(F.sequence(F.lit(min_zoom), F.lit(max_zoom))).alias("zoom"))
     levels = levels.withColumn("_shift", (F.lit(max_zoom) - F.col("zoom")).cast("int"))
     return (levels.groupBy(F.col("zoom").cast("int").alias("zoom"),
                            F.expr("shiftright(_fx, _shift)").alias("cell_x"),
                            F.expr("shiftright(_fy, _shift)").alias("cell_y"))
-            .agg(F.count(F.lit(1)).alias("reports"),
-                 F.avg("latitude").alias("center_lat"),
-                 F.avg("longitude").alias("center_lon")))
+            .agg(F.sum("_n").alias("reports"),
+                 (F.sum("_lat") / F.sum("_n")).alias("center_lat"),
+                 (F.sum("_lon") / F.sum("_n")).alias("center_lon")))
 
 
 def greedy_marker_clusters(spark: SparkSession, base_dir: str, zooms: list[int] | None = None,
