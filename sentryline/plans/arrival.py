@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sentryline import model
@@ -20,7 +20,8 @@ from sentryline.functions.times import seconds_between
 from sentryline.operators.ordering import number_rows, trailing_blocks
 from sentryline.operators.topk import newest
 from sentryline.plans import base
-from sentryline.session import checkpoint_root
+from sentryline.session import settled
+from sentryline.sources import tables
 
 BLOCK_ROWS = 1_000_000
 # Largest number of per-block rows sent to every task.
@@ -54,6 +55,41 @@ def arrival_lag_percentiles(spark: SparkSession, base_dir: str, accuracy: int =
                     F.col("q")[2].alias("p99"), "max_delay")
 
 
+def longest_source_silences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For every registered source, the longest time without a report from it.
+
+    Time before its first and after its last report counts, within the period of
+    all reports.  Of equally long silences the first is returned.  Gaps are found
+    within each hour first, so a busy source is spread over many tasks.
+    """
+    micros = F.unix_micros("arrival_time")
+    arrivals = base.reports(spark, base_dir, ["arrival_time", "source_id"]).select(
+        "source_id", micros.alias("at"), F.floor(micros / 3_600_000_000).alias("hour"))
+    before = F.lag("at").over(Window.partitionBy("source_id", "hour").orderBy("at"))
+    hours = settled(arrivals.withColumn("before", before).groupBy("source_id", "hour").agg(
+        F.min("at").alias("first"), F.max("at").alias("last"),
+        F.max(_silence(F.col("before"), F.col("at"))).alias("inner")))
+    sources = tables.read_feed_sources(spark, base_dir).select("source_id", "display_name", "home_city")
+    # The ends of the period count as arrivals of every source.
+    edges = hours.agg(F.array(F.min("first"), F.max("last")).alias("edges")).select(F.explode("edges").alias("first"))
+    marks = (sources.select("source_id").crossJoin(F.broadcast(edges.where(F.col("first").isNotNull())))
+             .select("source_id", "first", F.col("first").alias("last"), F.lit(None).cast(hours.schema["inner"].dataType)
+                     .alias("inner")))
+    spans = hours.select(marks.columns).unionByName(marks)
+    before = F.lag("last").over(Window.partitionBy("source_id").orderBy("first", "last"))
+    longest = (spans.withColumn("outer", _silence(before, F.col("first")))
+               .groupBy("source_id").agg(F.greatest(F.max("inner"), F.max("outer")).alias("longest")))
+    start, length = -F.col("longest.earliness"), F.col("longest.length")
+    return sources.join(longest, "source_id", "left").select(
+        "source_id", "display_name", "home_city", F.timestamp_micros(start).alias("silence_start"),
+        F.timestamp_micros(start + length).alias("silence_end"), (length / F.lit(1e6)).alias("silence_seconds"))
+
+
+def _silence(start: Column, end: Column) -> Column:
+    """A silence that compares as greater the longer it is, then the earlier it starts."""
+    return F.when(start.isNotNull(), F.struct((end - start).alias("length"), (-start).alias("earliness")))
+
+
 def block_size(spark: SparkSession, total: int, width: int,
                block_rows: int | None) -> int:
     """Rows per block: given, or about two blocks per core, capped at BLOCK_ROWS.
@@ -133,7 +169,6 @@ def dashboard_kpis_as_of(spark: SparkSession, base_dir: str,
     kept and numbered in order of arrival; a time then shows the last ``n``
     numbers up to its own.
     """
-    checkpoint_root(spark)
     reports = base.topic_records(spark, base_dir).where(F.col("decodable"))
     if times is None:
         due = F.timestamp_seconds(F.ceil(F.unix_micros("arrival_time") / F.lit(3_600_000_000)) * 3600)
@@ -141,8 +176,8 @@ def dashboard_kpis_as_of(spark: SparkSession, base_dir: str,
         listed = F.array(*[F.lit(t).cast("timestamp") for t in sorted(set(times))]).cast("array<timestamp>")
         due = F.array_min(F.filter(listed, lambda t: t >= F.col("arrival_time")))
     reports = reports.select(*model.RECORD_KEY, "arrival_time", "weapon", "source_id", due.alias("due"))
-    kept = (newest(reports.where(F.col("due").isNotNull()), n, partition_by=["due"])
-            .select("due", "rank", "weapon", "source_id").checkpoint())
+    kept = settled(newest(reports.where(F.col("due").isNotNull()), n, partition_by=["due"])
+                   .select("due", "rank", "weapon", "source_id"))
     if times is None:
         grid = kept.agg(F.sequence(F.min("due"), F.max("due"), F.expr("INTERVAL 1 HOUR")).alias("t")).select(
             F.explode("t").alias("as_of"))

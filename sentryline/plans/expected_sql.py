@@ -515,3 +515,53 @@ ranked AS (
 SELECT as_of, count(*) AS total_incidents, count(*) FILTER (WHERE critical) AS critical_incidents,
        count(DISTINCT source_id) AS unique_sources
 FROM ranked WHERE r <= 100 GROUP BY as_of"""
+
+LONGEST_SOURCE_SILENCES = DECODED_REPORTS + """
+, period AS (SELECT min(arrival_time) AS lo, max(arrival_time) AS hi FROM good),
+points AS (
+  SELECT source_id, arrival_time AS t FROM good
+  UNION ALL SELECT source_id, lo FROM feed_sources, period
+  UNION ALL SELECT source_id, hi FROM feed_sources, period),
+gaps AS (
+  SELECT source_id, lag(t) OVER (PARTITION BY source_id ORDER BY t) AS a, t AS b FROM points WHERE t IS NOT NULL),
+longest AS (
+  SELECT * FROM gaps WHERE a IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY source_id ORDER BY b - a DESC, a) = 1)
+SELECT f.source_id, display_name, home_city, a, b, (epoch_us(b) - epoch_us(a)) / 1e6
+FROM feed_sources f LEFT JOIN longest USING (source_id)"""
+
+SURGE_ALERT_LOG = DECODED_REPORTS + """
+, ranked AS (
+  SELECT *, date_trunc('minute', event_time) AS window_start,
+         row_number() OVER (PARTITION BY date_trunc('minute', event_time), city
+                            ORDER BY arrival_time, topic, "partition", "offset") AS position,
+         count(*) OVER (PARTITION BY date_trunc('minute', event_time), city) AS crime_count
+  FROM timed)
+SELECT window_start, city, crime_count, arrival_time, (epoch_us(arrival_time) - epoch_us(window_start)) / 1e6,
+       topic, "partition", "offset", source_id
+FROM ranked WHERE position = 4"""
+
+PLACE_SURGES = DECODED_REPORTS + """
+, names AS (
+  SELECT *, lower(trim(nfc_normalize(city))) AS canonical, min(city) OVER (PARTITION BY lat, lon) AS place
+  FROM gazetteer),
+places AS (SELECT * FROM names QUALIFY row_number() OVER (PARTITION BY canonical ORDER BY city) = 1),
+per_spelling AS (
+  SELECT window_start, coalesce(p.place, lower(trim(nfc_normalize(a.city)))) AS place, a.crime_count
+  FROM alerts a LEFT JOIN places p ON p.canonical = lower(trim(nfc_normalize(a.city)))
+  WHERE a.city IS NOT NULL)
+SELECT window_start, place, sum(crime_count), count(*), max(crime_count) <= 3
+FROM per_spelling GROUP BY ALL HAVING sum(crime_count) > 3"""
+
+UNUSUAL_CITY_MINUTES = DECODED_REPORTS + """
+, minutes AS (
+  SELECT unnest(generate_series(min(window_start), max(window_start), INTERVAL 1 MINUTE)) AS minute FROM alerts),
+cities AS (SELECT DISTINCT city FROM alerts),
+usual AS (
+  SELECT c.city, avg(coalesce(crime_count, 0)) AS mean, stddev_pop(coalesce(crime_count, 0)) AS deviation
+  FROM cities c CROSS JOIN minutes m
+  LEFT JOIN alerts a ON a.window_start = m.minute AND a.city IS NOT DISTINCT FROM c.city
+  GROUP BY c.city)
+SELECT window_start, a.city, crime_count, mean, deviation, (crime_count - mean) / deviation
+FROM alerts a JOIN usual u ON a.city IS NOT DISTINCT FROM u.city
+WHERE threat_level = '🔴 CRITICAL' AND crime_count > mean + 3 * deviation"""

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def use_utc(spark: SparkSession) -> None:
@@ -41,6 +41,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or named
 
 
+def settled(df: DataFrame) -> DataFrame:
+    """The rows of ``df``, computed once and kept in the checkpoint folder for several uses."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder path under the checkpoint root for one run of a job."""
     root = checkpoint_root(spark).rstrip("/")

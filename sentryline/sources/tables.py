@@ -7,6 +7,7 @@ Catalyst can prune columns and push filters into the Parquet reader.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -112,6 +113,17 @@ def kafka_options(bootstrap_servers: str, topic: str,
     return opts
 
 
+def read_first_csv(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """The history export at the first path that can be read; an error names all paths if none can."""
+    problems = []
+    for path in paths:
+        try:
+            return read_history_csv(spark, path)
+        except AnalysisException as error:
+            problems.append(f"{path} ({error.getCondition()})")
+    raise FileNotFoundError(f"no history export can be read: {', '.join(problems) or 'no path given'}")
+
+
 def read_history_csv(spark: SparkSession, path: str) -> DataFrame:
     """A history export in its original CSV form, renamed to table columns.
 
