@@ -7,6 +7,10 @@ still reduces to one partial row per cell per map task before the shuffle.
 
 from __future__ import annotations
 
+from functools import partial
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +20,7 @@ from sentryline.functions.times import utc_hour
 from sentryline.operators.lookup import geocode
 from sentryline.plans import base
 from sentryline.plans.dashboard import clusters_of, heat_of
+from sentryline.session import settled
 from sentryline.sources import tables
 
 
@@ -72,67 +77,62 @@ def greedy_marker_clusters(spark: SparkSession, base_dir: str, zooms: list[int]
                            radius_px: int = 80) -> DataFrame:
     """Distance-based clusters like the map's own marker clustering, per zoom.
 
-    The map adds markers one by one and puts each into the nearest existing
-    cluster whose seed lies within ``radius_px`` pixels, else seeds a new
-    cluster.  Greedy clustering is sequential within a neighbourhood, so this
-    job makes it parallel by grid: for every zoom, markers are first reduced
-    to distinct integer pixels (with counts and coordinate sums), then grouped
-    into grid cells of ``radius_px``; a marker joins only clusters seeded in
-    its own cell.  Within a cell, pixels are taken in order of their first
-    arrival by ``applyInPandas``; a cell holds at most ``radius_px ** 2``
-    distinct pixels, however many reports fall into it.
+    A marker becomes the seed of a cluster if no seed lies within ``radius_px``
+    pixels; all others join the nearest seed.  Markers are first reduced to
+    distinct pixels, in square cells as wide as the radius.  Seeds are chosen in
+    four turns, every other row and column of cells at a time: cells of one turn
+    lie too far apart to affect each other, and each sees the seeds that its
+    neighbours chose before.  Within a cell, earlier arrivals come first.  A cell
+    holds at most ``radius_px ** 2`` pixels, however many reports fall into it.
     """
-    zooms = zooms or [5]
     r = base.reports(spark, base_dir, ["latitude", "longitude", "arrival_time"])
     r = r.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
-    per_zoom = r.select("*", F.explode(F.array(*[F.lit(z) for z in zooms])).alias("zoom"))
+    per_zoom = r.select("*", F.explode(F.array(*[F.lit(z) for z in zooms or [5]])).alias("zoom"))
     px = F.floor(pixel_x(F.col("longitude"), F.col("zoom"))).cast("bigint")
     py = F.floor(pixel_y(F.col("latitude"), F.col("zoom"))).cast("bigint")
-    pts = (per_zoom.groupBy("zoom", px.alias("px"), py.alias("py"))
-           .agg(F.count(F.lit(1)).alias("n"),
-                F.min(F.struct("arrival_time", "topic", "partition", "offset")).alias("first"),
-                F.sum("latitude").alias("slat"), F.sum("longitude").alias("slon")))
-    cells = pts.select(
-        F.col("zoom").cast("int").alias("zoom"), "px", "py", "n", "slat", "slon",
-        F.floor(F.col("px") / radius_px).cast("bigint").alias("gx"),
-        F.floor(F.col("py") / radius_px).cast("bigint").alias("gy"),
-        F.col("first.arrival_time").alias("t"), F.col("first.topic").alias("tp"),
-        F.col("first.partition").alias("p"), F.col("first.offset").alias("o"))
-    limit = float(radius_px) ** 2
-
-    def cluster(pdf):
-        import numpy as np
-        import pandas as pd
-        pdf = pdf.sort_values(["t", "tp", "p", "o"]).reset_index(drop=True)
-        xs = pdf["px"].to_numpy(dtype=float)
-        ys = pdf["py"].to_numpy(dtype=float)
-        seeds_x: list[float] = []
-        seeds_y: list[float] = []
-        label = np.empty(len(pdf), dtype=np.int64)
-        for i in range(len(pdf)):
-            if seeds_x:
-                d = (np.asarray(seeds_x) - xs[i]) ** 2 + (np.asarray(seeds_y) - ys[i]) ** 2
-                best = int(np.argmin(d))
-                if d[best] <= limit:
-                    label[i] = best
-                    continue
-            seeds_x.append(xs[i])
-            seeds_y.append(ys[i])
-            label[i] = len(seeds_x) - 1
-        pdf["cluster"] = label
-        g = pdf.groupby("cluster").agg(reports=("n", "sum"), slat=("slat", "sum"),
-                                        slon=("slon", "sum")).reset_index()
-        return pd.DataFrame({
-            "zoom": pdf["zoom"].iloc[0], "gx": pdf["gx"].iloc[0], "gy": pdf["gy"].iloc[0],
-            "cluster": g["cluster"].astype("int64"),
-            "seed_x": np.asarray(seeds_x, dtype=np.int64)[g["cluster"]],
-            "seed_y": np.asarray(seeds_y, dtype=np.int64)[g["cluster"]],
-            "reports": g["reports"].astype("int64"),
-            "center_lat": g["slat"] / g["reports"], "center_lon": g["slon"] / g["reports"]})
-
-    schema = ("zoom int, gx bigint, gy bigint, cluster bigint, seed_x bigint, seed_y bigint, "
-              "reports bigint, center_lat double, center_lon double")
-    return cells.groupBy("zoom", "gx", "gy").applyInPandas(cluster, schema)
+    pixels = settled(
+        per_zoom.groupBy("zoom", px.alias("px"), py.alias("py"))
+        .agg(F.count(F.lit(1)).alias("n"), F.min(F.struct(*model.ARRIVAL_ORDER)).alias("first"),
+             F.sum("latitude").alias("lat"), F.sum("longitude").alias("lon"))
+        .select("*", "first.*", F.floor(F.col("px") / radius_px).alias("gx"), F.floor(F.col("py") / radius_px).alias("gy")))
+    cell = ["zoom", "gx", "gy"]
+    schema = "zoom int, gx bigint, gy bigint, seed_x bigint, seed_y bigint"
+    seeds = spark.createDataFrame([], schema)
+    for column, row in [(0, 0), (1, 0), (0, 1), (1, 1)]:
+        turn = (F.pmod("gx", F.lit(2)) == column) & (F.pmod("gy", F.lit(2)) == row)
+        markers = pixels.where(turn).select(*cell, "px", "py", *model.ARRIVAL_ORDER)
+        chosen = markers.groupBy(*cell).cogroup(_in_reach(seeds).where(turn).groupBy(*cell)).applyInPandas(
+            partial(_choose_seeds, radius=radius_px), schema)
+        seeds = settled(seeds.unionByName(chosen))
+    distance = F.pow(F.col("px") - F.col("seed_x"), F.lit(2)) + F.pow(F.col("py") - F.col("seed_y"), F.lit(2))
+    joined = (pixels.join(_in_reach(seeds), cell)
+              .groupBy("zoom", "px", "py", "n", "lat", "lon")
+              .agg(F.min(F.struct(distance.alias("distance"), "seed_x", "seed_y")).alias("seed")))
+    return joined.groupBy("zoom", "seed.seed_x", "seed.seed_y").agg(
+        F.sum("n").alias("reports"), (F.sum("lat") / F.sum("n")).alias("center_lat"),
+        (F.sum("lon") / F.sum("n")).alias("center_lon"))
+
+
+def _in_reach(seeds: DataFrame) -> DataFrame:
+    """Each seed once for its own cell and each of the eight around it."""
+    steps = F.array(*[F.struct(F.lit(x).alias("x"), F.lit(y).alias("y")) for x in (-1, 0, 1) for y in (-1, 0, 1)])
+    return seeds.select("*", F.explode(steps).alias("step")).select(
+        "zoom", (F.col("gx") + F.col("step.x")).alias("gx"), (F.col("gy") + F.col("step.y")).alias("gy"),
+        "seed_x", "seed_y")
+
+
+def _choose_seeds(markers: pd.DataFrame, near: pd.DataFrame, radius: int) -> pd.DataFrame:
+    """The markers of one cell, in order of arrival, that no seed covers yet."""
+    markers = markers.sort_values(model.ARRIVAL_ORDER)
+    places = markers[["px", "py"]].to_numpy()
+    free = np.ones(len(places), dtype=bool)
+    for seed in near[["seed_x", "seed_y"]].to_numpy():
+        free &= ((places - seed) ** 2).sum(axis=1) > radius ** 2
+    chosen = []
+    while free.any():
+        chosen.append(free.argmax())
+        free &= ((places - places[chosen[-1]]) ** 2).sum(axis=1) > radius ** 2
+    return markers.iloc[chosen].rename(columns={"px": "seed_x", "py": "seed_y"})[["zoom", "gx", "gy", "seed_x", "seed_y"]]
 
 
 def coordinate_outliers(spark: SparkSession, base_dir: str,
