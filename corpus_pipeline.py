@@ -15,17 +15,9 @@ from sentryline.session import scratch_path
 from sentryline.sources.tables import read_table
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents without letters and those unlike every language that the table names.
-
-    Such a text scores about one over the number of languages; a single common
-    word scores more.  Rows with the same id stay or go together; rows without
-    one stay.
-    """
-    model = language.train(docs)
-    least = 1 / len(model.languages) + 0.02 if len(model.languages) > 1 else 0
-    found = language.identify(docs, model)
-    unknown = found.where((F.col("lang_pred") == language.UNKNOWN) | (F.col("score") < least))
-    return docs.join(unknown.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Drops documents without letters and those unlike every language that the table names."""
+    found = language.identify(docs, language.train(docs), docs.columns)
+    return found.where(F.col("likeness") >= language.LEAST_LIKENESS).select(docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
