@@ -26,12 +26,19 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps of each group of near-duplicates the document with the smallest id.
+    """Keeps of each group of near-duplicates one row: that with the smallest id, and of several such rows any one.
 
-    Rows with the same id stay or go together; rows without one stay.
+    Rows are told apart by a key of their own, not by id, so ids may repeat or be
+    NULL.  The rows are written once with their keys, since numbering them again
+    could give other keys.
     """
-    groups = simhash.near_duplicates(docs, shingle=3, radius=3)
-    return docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.monotonically_increasing_id().alias("row"))
+    path = scratch_path(spark, "numbered")
+    docs.withColumn("_key", key).write.parquet(path)
+    numbered = spark.read.parquet(path)
+    groups = simhash.near_duplicates(numbered, shingle=3, radius=3, id_column="_key")
+    first = groups.where("_key.row = component_id.row").select(F.col("_key.row").alias("_row"))
+    return numbered.join(first, F.col("_key.row") == F.col("_row"), "left_semi").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

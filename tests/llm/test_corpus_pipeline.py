@@ -22,3 +22,12 @@ def test_texts_in_no_known_language_go(spark):
     docs = spark.createDataFrame(rows + unknown, DOCS)
     kept = corpus_pipeline.keep_known_languages(spark, docs, "").collect()
     assert sorted(map(tuple, kept), key=str) == sorted(rows, key=str)
+
+
+def test_one_row_of_each_group_of_near_duplicates_stays(spark):
+    rng = random.Random(6)
+    a, b, c, d, e = (made_text(rng, "ka la mi to str enz olp wem".split(), 80) for _ in range(5))
+    rows = [(1, a), (1, a), (2, a), (None, b), (None, b), (3, c), (3, d), (4, d), (0, d), (None, e), (9, e), (5, None), (5, "")]
+    docs = spark.createDataFrame([(*r, "aa") for r in rows], DOCS).repartition(4)
+    kept = [(r["doc_id"], r["text"] or "") for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()]
+    assert sorted(kept, key=str) == sorted([(1, a), (None, b), (3, c), (0, d), (9, e), (5, "")], key=str)
