@@ -32,6 +32,12 @@ footer form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol p pre se
 thead tr ul""".split())
 INLINE = set("a abbr b br cite code em font i img input label q s small span strong sub sup time u".split())
 ARTICLE = {"article", "main"}
+# What the start of a list item or table part ends, since end tags may be missing; a new block also ends a paragraph.
+TABLE = set("table caption tbody thead tfoot tr td th".split())
+CELLS, LISTED = {"td", "th", "caption"}, {"dd", "dt"}
+ENDED = {"li": {"li"}, "dd": LISTED, "dt": LISTED, "td": CELLS, "th": CELLS, "tr": CELLS | {"tr"},
+         **dict.fromkeys(("tbody", "thead", "tfoot"), TABLE - {"table"})}
+ENDS_PARAGRAPH = BLOCKS - TABLE - {"body", "html", "legend"} | {"table", "dialog"}
 EMPTY = set("area base br col embed hr img input link meta source track wbr".split())
 # Words in a class, id or role that tell a menu, notice, advert, form or comment.
 NOT_TEXT = re.compile(r"""(?ix) \b(?:class|id|role)\s*=\s*(?:"[^"]*?|'[^']*?|)(?<![a-z])(?:
@@ -41,6 +47,7 @@ NOT_TEXT = re.compile(r"""(?ix) \b(?:class|id|role)\s*=\s*(?:"[^"]*?|'[^']*?|)(?
     sidebar | signup | site-?header | social | sponsor\w* | subscribe | toolbar | widget )(?![a-z])""")
 TOKEN = re.compile(rf"""(?isx) <!--.*?(?:-->|\Z) | <(?P<raw>{RAW.replace(' ', '|')})\b.*?(?:</(?P=raw)\s*>|\Z)
     | <(?P<end>/?)(?P<name>[a-z][^\s/>]*)(?P<rest>(?:[^>"']++|"[^"]*+"|'[^']*+')*+>|[^>]*+(?:>|\Z)) | <[!?][^>]*+(?:>|\Z)""")
+NESTED = BLOCKS - EMPTY - {"html", "body"}
 WORD_SCORE, TAG_SCORE = 1.0, -3.0
 
 
@@ -102,11 +109,40 @@ def is_aside(name: str, attributes: str, in_article: bool) -> bool:
         name not in EMPTY | {"html", "body"} and bool(NOT_TEXT.search(attributes)))
 
 
+class OpenBlocks(list):
+    """Names of the open block elements, outermost first; end tags may be missing as HTML allows."""
+
+    def start(self, name: str) -> None:
+        """End what the start of an element ends."""
+        if name in ENDS_PARAGRAPH:
+            self._cut({"p"}, CELLS | {"table"})
+        if name in ENDED:
+            while self._cut(ENDED[name], {"table"} if name in TABLE else BLOCKS - {"address", "div", "p"}):
+                pass  # a row's start ends the cell, then the row before it
+
+    def end(self, name: str) -> None:
+        """End the innermost element of this name with all in it; only an article's end reaches out of a table cell."""
+        bounds = set() if name in ARTICLE else {"table"} if name in TABLE else CELLS | {"table"}
+        self._cut({name}, bounds | {"ul", "ol"} if name == "li" else bounds)
+
+    def _cut(self, names: set[str], bounds: set[str]) -> bool:
+        """End the innermost element of ``names`` that lies inside all ``bounds``; whether there is one."""
+        for i in range(len(self) - 1, -1, -1):
+            if self[i] in names:
+                del self[i:]
+                return True
+            if self[i] in bounds:
+                break
+        return False
+
+
 def main_text(page: str, scores: Scores) -> str:
     """Blocks of the main text, one to a line, with single spaces between words."""
     pieces, values = [], []  # texts, with None at the edges of blocks, and their scores
     articles = []            # where articles start and end among the pieces
+    blocks = OpenBlocks()
     left_out, depth = "", 0  # the element being left out, and how many of its name are open
+    least = 0                # it has ended when fewer blocks are open
 
     def words(start: int, end: int) -> int:
         return sum(len(p.split()) for p in pieces[start:end] if p)
@@ -118,15 +154,28 @@ def main_text(page: str, scores: Scores) -> str:
         if not tag:
             continue
         name, ends = tag.lstrip("/"), tag[0] == "/"
+        is_block = name in NESTED
+        if not ends:
+            blocks.start(name)
+        elif is_block:
+            blocks.end(name)
+        if left_out and len(blocks) < least:
+            own_end = ends and name == left_out and len(blocks) == least - 1
+            left_out = ""
+            if own_end:
+                continue
+        if is_block and not ends:
+            blocks.append(name)
         if name in ARTICLE and not (left_out and articles):
             left_out = ""  # the page's first article ends what an unclosed element has left out
             articles.append((len(pieces), tag))
         elif left_out:
-            depth += (name == left_out) * (-1 if ends else 1)
-            left_out = left_out if depth else ""
+            if left_out not in NESTED:
+                depth += (name == left_out) * (-1 if ends else 1)
+                left_out = left_out if depth else ""
             continue
         elif not ends and is_aside(name, attributes, bool(articles) and articles[-1][1] in ARTICLE):
-            left_out, depth = name, 1
+            left_out, depth, least = name, 1, len(blocks)
         pieces.append(None if name in BLOCKS else " " if name == "br" else "")
         values.append(scores.tags.get(name, scores.other_tag))
 
@@ -136,13 +185,13 @@ def main_text(page: str, scores: Scores) -> str:
         if closed == f"/{opened}" and 2 * words(max(first, start), min(last, end)) > words(start, end):
             start, end = first, last
             break
-    blocks = [[]]
+    lines = [[]]
     for piece in pieces[start:end]:
         if piece is None:
-            blocks.append([])
+            lines.append([])
         else:
-            blocks[-1].append(piece)
-    return "\n".join(filter(None, (" ".join("".join(block).split()) for block in blocks)))
+            lines[-1].append(piece)
+    return "\n".join(filter(None, (" ".join("".join(line).split()) for line in lines)))
 
 
 def train(pages: DataFrame, id_column: str = "page_id", html_column: str = "html") -> Scores:

@@ -181,6 +181,21 @@ def test_main_text():
     assert pages.main_text(plain, pages.Scores()) == "\n".join(["some words of the text stand here"] * 5)
 
 
+@pytest.mark.parametrize("page, text", [
+    ('<article><p>One<p class="notice">Ad<p>Two</p><p>Three</p></article>', "One\nTwo\nThree"),
+    ('<article><p>One<p class="notice">Ad<b>ad</b><h2>Two</h2>Three</article>', "One\nTwo\nThree"),
+    ('<article><ul><li>One<li class="ad">Ad<ul><li>ad<li>ad</ul>ad<li>Two</ul>Three</article>', "One\nTwo\nThree"),
+    ('<article><ul><li>One<li class="ad">Ad</ul>Two</article>', "One\nTwo"),
+    ('<article><dl><dt>One<dd class="ad">Ad<dt>Two</dl></article>', "One\nTwo"),
+    ('<article><table><tr><td>One<td class="ad">Ad<table><tr><td>ad</table><td>Two<tr class="ad"><td>Ad<tr><td>Three</table></article>',
+     "One\nTwo\nThree"),
+    ('<article><p>One <span class="ad">Ad<p>Two</article>', "One\nTwo"),
+    ('<article>One two three<div class="ad"><table><tr><td>Ad</article><p>after', "One two three"),
+    ('<article>One<div class="ad">Ad<div>ad</div><p>ad</div>Two</article>', "One\nTwo")])
+def test_left_out_elements_without_end_tags(page, text):
+    assert pages.main_text(page, pages.Scores()) == text
+
+
 def test_languages(spark):
     rng = random.Random(2)
     vocabularies = {"aa": ["kala", "maki", "luko"], "bb": ["strunz", "grolp", "wempf"], "cc": ["ééra", "çouê", "nèle"]}
