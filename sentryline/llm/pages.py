@@ -39,12 +39,16 @@ ENDED = {"li": {"li"}, "dd": LISTED, "dt": LISTED, "td": CELLS, "th": CELLS, "tr
          **dict.fromkeys(("tbody", "thead", "tfoot"), TABLE - {"table"})}
 ENDS_PARAGRAPH = BLOCKS - TABLE - {"body", "html", "legend"} | {"table", "dialog"}
 EMPTY = set("area base br col embed hr img input link meta source track wbr".split())
-# Words in a class, id or role that tell a menu, notice, advert, form or comment.
-NOT_TEXT = re.compile(r"""(?ix) \b(?:class|id|role)\s*=\s*(?:"[^"]*?|'[^']*?|)(?<![a-z])(?:
-    ads? | advert\w* | banner | breadcrumbs? | comments? | comment-?(?:list|section|form) | complementary | consent |
+# Whole names in a class, id or role that tell a menu, notice, advert, form or comment.  Other names that contain such
+# a word, like has-sidebar or no-comments, often describe the layout around the main text.
+NOT_TEXT = re.compile(r"""(?ix) (?<![\w-])(?:class|id|role)\s*=\s*(?:"(?:[^"]*\s)?|'(?:[^']*\s)?|)
+    (?:(?:site|page|main|top|bottom|post|article)[-_])?(?:
+    ads? | advert\w* | banner | breadcrumbs? | comments? | complementary | consent |
     contentinfo | cookies? | disclaimer | disqus\w* | footer | login | masthead | menu | modal | nav | navbar |
     navigation | newsletter | notice | pagination | popup | promo\w* | related | replies | search | share | sharing |
-    sidebar | signup | site-?header | social | sponsor\w* | subscribe | toolbar | widget )(?![a-z])""")
+    sidebar | signup | site-?header | social | sponsor\w* | subscribe | toolbar | widget )
+    (?:[-_](?:\d+|articles|banner|bar|box|buttons?|consent|form|icons|links?|list|menu|notice|popup|posts|section|slot|
+    unit|widget))* (?=["'\s/>]|\Z)""")
 TOKEN = re.compile(rf"""(?isx) <!--.*?(?:-->|\Z) | <(?P<raw>{RAW.replace(' ', '|')})\b.*?(?:</(?P=raw)\s*>|\Z)
     | <(?P<end>/?)(?P<name>[a-z][^\s/>]*)(?P<rest>(?:[^>"']++|"[^"]*+"|'[^']*+')*+>|[^>]*+(?:>|\Z)) | <[!?][^>]*+(?:>|\Z)""")
 NESTED = BLOCKS - EMPTY - {"html", "body"}

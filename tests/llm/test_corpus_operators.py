@@ -196,6 +196,15 @@ def test_left_out_elements_without_end_tags(page, text):
     assert pages.main_text(page, pages.Scores()) == text
 
 
+@pytest.mark.parametrize("wrapper", [
+    'class="content has-sidebar"', 'id="page" class="no-comments"', "class='nav-open with-banner'", "class=comments-closed",
+    'data-id="search"'])
+def test_layout_names_leave_the_text_in(wrapper):
+    inside = '<p>Some words stand here</p><div class="box comment-list">Nice</div><p class=ad-1>Buy</p><p>and here</p>'
+    for page in (f"<div {wrapper}>{inside}</div>", f"<article><div {wrapper}>{inside}</div></article>"):
+        assert pages.main_text(page, pages.Scores(tags={"div": 0, "p": 0})) == "Some words stand here\nand here"
+
+
 def test_languages(spark):
     rng = random.Random(2)
     vocabularies = {"aa": ["kala", "maki", "luko"], "bb": ["strunz", "grolp", "wempf"], "cc": ["ééra", "çouê", "nèle"]}
