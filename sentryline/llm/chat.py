@@ -76,12 +76,29 @@ def render(messages: list[Message], template: Template, learn: str = "assistant"
     Spans hold character positions.  ``loss`` marks the turns of the role to be
     learned.  A turn is rendered after ``context`` to twice as many turns before
     it, so that a long conversation's cost grows with its length.  If the pieces
-    found in this way don't add up to the whole conversation's rendering, or
-    earlier output changes, all is done again with every turn's full prefix.
+    found in this way don't add up to the whole conversation's rendering, earlier
+    output changes, or the template raises an error, which it may do without the
+    conversation's beginning, all is done again with every turn's full prefix.
     After a change of earlier output, the spans found so far no longer fit: they
     are dropped and the next one starts where the outputs part.
     """
     whole = template(messages)
+    if context:
+        try:
+            found = find_turns(messages, template, learn, context)
+        except Exception:
+            found = None
+        if found and "".join(found[0]) == whole and not found[2]:
+            return whole, *found[1:]
+    return whole, *find_turns(messages, template, learn, None)[1:]
+
+
+def find_turns(messages: list[Message], template: Template, learn: str,
+               context: int | None) -> tuple[list[str], list[dict], list[int]]:
+    """What each turn adds to the output, the turns' spans, and the turns at which earlier output changed.
+
+    With a ``context``, the search ends at the first such change.
+    """
     before, first, done, pieces, spans, rewrites = "", 0, 0, [], [], []
     for k, message in enumerate(messages):
         if context and first < (k // context - 1) * context:
@@ -90,9 +107,9 @@ def render(messages: list[Message], template: Template, learn: str = "assistant"
         now = template(messages[first:k + 1])
         start = shared(before, now)
         if start < len(before):
-            if context:
-                return render(messages, template, learn, None)
             rewrites.append(k)
+            if context:
+                break
             spans.clear()
         # Two texts that differ in their first and last character show where the text stands.
         one, two = (template([*messages[first:k], {**message, "text": probe}]) for probe in ("a", "b"))
@@ -103,9 +120,7 @@ def render(messages: list[Message], template: Template, learn: str = "assistant"
                       "text_start": head + shift, "text_end": len(now) - tail + shift, "loss": message["role"] == learn})
         pieces.append(now[start:])
         before, done = now, shift + len(now)
-    if context and "".join(pieces) != whole:
-        return render(messages, template, learn, None)
-    return whole, spans, rewrites
+    return pieces, spans, rewrites
 
 
 def format_conversations(turns: DataFrame, template: Template = marked_turns, learn: str = "assistant",

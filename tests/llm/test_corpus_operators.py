@@ -168,6 +168,21 @@ def test_template_that_rewrites_history_is_noticed():
     assert chat.render(messages, forgetful)[2] == [2, 3]
 
 
+def test_template_that_needs_the_beginning():
+    def strict(messages):
+        turns = messages[messages[0]["role"] == "system":]
+        if any(m["role"] != ("user", "assistant")[i % 2] for i, m in enumerate(turns)):
+            raise ValueError("roles must alternate")
+        return "".join(f"[{m['role']}:{m['text']}]" for m in messages)
+
+    messages = [{"role": ("assistant", "user")[i % 2] if i else "system", "text": f"hello {i}"} for i in range(40)]
+    text, spans, rewrites = chat.render(messages, strict)
+    assert text == strict(messages) and not rewrites
+    assert [text[s["text_start"]:s["text_end"]] for s in spans] == [m["text"] for m in messages]
+    with pytest.raises(ValueError):
+        chat.render(messages[2:], strict)
+
+
 def test_main_text():
     page = """<html><head><title>No</title></head><body><nav><a href="/">Home</a></nav><div class="cookie-notice">Accept</div>
       <article><h1>Big &amp; small</h1><p>One<b>two</b>  three<br>four<p>Five&nbsp;six<div class="ad">Buy</div>
