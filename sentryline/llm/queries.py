@@ -8,8 +8,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sentryline.llm import decontaminate, language, lines, mixing, modelling, neighbours, pages, quality, simhash
+from sentryline.llm import (decontaminate, language, lines, mixing, modelling, neighbours, pages, quality, search,
+                            sharding, simhash)
 from sentryline.llm.texts import fold, word_count
+from sentryline.session import scratch_path
 from sentryline.sources.tables import read_table
 
 
@@ -74,3 +76,18 @@ def text_likelihoods(spark: SparkSession, base_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 20 nearest rows found for every twentieth vector."""
     return neighbours.search(read_table(spark, base_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def benchmark_matches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 10 documents that match each benchmark item best."""
+    return search.search(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"), k=10)
+
+
+def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All documents written to eight shards of nearly equal size, with their place and a checksum of their text."""
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
+    written = sharding.write_shards(sharding.assign_shards(docs, shards=8), scratch_path(spark, "shards"))
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    return written.select(
+        "doc_id", (F.octet_length(text) + 1).cast("bigint").alias("size"), F.crc32(text).alias("text_crc32"),
+        F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))

@@ -24,6 +24,19 @@ def fold(id_column: str, folds: int) -> Column:
     return F.coalesce(F.crc32(F.col(id_column).cast("string").cast("binary")) % folds, F.lit(0))
 
 
+def cut_words(text: bytes, table: bytes, size: int = 1 << 20) -> Iterator[list[bytes]]:
+    """The words of ``text``, in lists of about ``size`` bytes, so that a very long text needs little memory.
+
+    ``table`` maps each byte of a word to itself or its lower case, and all others to a space.
+    """
+    plain, start = text.translate(table), 0
+    while start < len(plain):
+        end = plain.find(b" ", start + size)
+        end = len(plain) if end < 0 else end
+        yield plain[start:end].split()
+        start = end
+
+
 def map_texts(df: DataFrame, kept: str | list[str], text_column: str, added: str,
               compute: Callable[[Iterator[list[str]]], Iterator[dict[str, list]]]) -> DataFrame:
     """One row per input row: the columns ``kept`` and the new columns ``added`` (DDL).
