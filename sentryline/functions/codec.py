@@ -1,12 +1,11 @@
 """JSON payloads to typed reports and back.
 
-The decoder parses each payload once against the fixed report schema.  A
-record is corrupt when its value is NULL, empty, not one complete JSON
-object, or when a schema field has the wrong JSON type (a quoted latitude).
-Spark's parser is lenient: it turns numbers into text, ignores what follows the
-object and takes single quotes.  So the payload's form is also checked by
-patterns.  A flat object with the right types passes the first one; all others are
-tried only on payloads that don't.
+A payload is decodable if it is one complete JSON object, with the bare token NaN
+allowed for a missing value.  It is parsed once.  Spark's parser ignores what
+follows the object, so text with more than one pair of braces is parsed
+again inside a list and inside an object: only a single value fits into both.
+Fields are read as variants, which keep their JSON type.  A field of the wrong type (a
+quoted latitude) is NULL and marks the record as corrupt; what lies deeper inside other keys doesn't matter.
 """
 
 from __future__ import annotations
@@ -16,68 +15,50 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sentryline import model
-from sentryline.functions.times import TEXT_LAYOUT, format_text, parse_utc
+from sentryline.functions.times import TEXT_LAYOUT, format_text, parse_utc_text
 
 CORRUPT_FIELD = "_corrupt_record"
 
 PAYLOAD_SCHEMA = T.StructType(
-    [T.StructField(wire, dtype) for wire, _, dtype in model.PAYLOAD_FIELDS]
+    [T.StructField(wire, T.VariantType()) for wire, _, _ in model.PAYLOAD_FIELDS]
     + [T.StructField(CORRUPT_FIELD, T.StringType())]
 )
 
-# Spark renders a bare NaN token in a text field as the quoted word.
-_NAN_TEXT = '"NaN"'
+_STRICT = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# Whatever stands before a bare NaN: strings are skipped as a whole.
+_BEFORE_NAN = r'\G((?:[^"N]++|"(?:[^"\\]++|\\.)*+"|N(?!aN))*+)NaN'
+_ONE_PAIR_OF_BRACES = r"^[^{}]*\{[^{}]*\}\s*\z"
 
-# Patterns see the payload without escape pairs, so every quote in it starts or ends a string.
-_NUMBER = r"-?\d+(?:\.\d+)?(?:[eE][+-]?\d+)?"
-_VALUE = rf'(?:"[^"]*+"|{_NUMBER}|true|false|null|NaN)'
-_MEMBERS = rf'(?:"[^"]*+"\s*:\s*{_VALUE}\s*(?:,(?=\s*")\s*|(?=\}})))*+'
-_FLAT_OBJECT = rf"^\s*\{{\s*{_MEMBERS}\}}\s*$"
-_INNER_VALUE = (rf"\[\s*(?:{_VALUE}\s*(?:,(?!\s*\])\s*|(?=\])))*+\]"
-                rf"|(?<=[:,\[\s])(?<!^)\{{\s*{_MEMBERS}\}}(?=\s*[,\]}}])")
-_NESTED_LEVELS = 8
+# How variants name the types that a field may have, without a decimal's digits.  JSON null is VOID.
+_RIGHT_TYPES = {"string": ["STRING", "VOID"], "bigint": ["BIGINT", "VOID"],
+                "double": ["DECIMAL", "BIGINT", "DOUBLE", "FLOAT", "VOID"]}
 
 
-def _is_object(plain: Column) -> Column:
-    """Whether the text is one complete JSON object, with values nested up to eight deep."""
-    folded = plain
-    for _ in range(_NESTED_LEVELS):
-        folded = F.regexp_replace(folded, _INNER_VALUE, "null")
-    return F.when(plain.rlike(_FLAT_OBJECT), True).otherwise(folded.rlike(_FLAT_OBJECT))
+def json_text(value: Column) -> Column:
+    """The payload as text, with ``null`` for each bare NaN."""
+    text = value.cast("string")
+    return F.when(text.contains("NaN"), F.regexp_replace(text, _BEFORE_NAN, "$1null")).otherwise(text)
 
 
-def _wrong_type(names: list[str], dtype: T.DataType) -> str:
-    """A pattern for one of the fields with a value that is neither of its type nor missing."""
-    right = '"' if isinstance(dtype, T.StringType) else r"-?\d"
-    return rf'"(?:{"|".join(names)})"\s*:\s*(?!{right}|null\b|NaN\b|\s)'
+def is_object(text: Column, parsed: Column) -> Column:
+    """Whether ``text`` is one complete JSON object; ``parsed`` tells whether it begins with one."""
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", _STRICT)
+    named = F.from_json(F.concat(F.lit('{"a":'), text, F.lit("}")), "map<string,string>", _STRICT)
+    alone = (F.size(listed) == 1) & named.isNotNull() & text.rlike(r"^\s*\{")
+    return F.when(parsed & text.rlike(_ONE_PAIR_OF_BRACES), True).otherwise(F.coalesce(alone, F.lit(False)))
 
 
-def _well_typed() -> str:
-    """A pattern for a complete flat object whose schema fields all have their types."""
-    texts = [wire for wire, _, dtype in model.PAYLOAD_FIELDS if isinstance(dtype, T.StringType)]
-    numbers = [wire for wire, _, dtype in model.PAYLOAD_FIELDS if not isinstance(dtype, T.StringType)]
-    value = (rf'"(?:{"|".join(texts)})"\s*:\s*(?:"[^"]*+"|null|NaN)'
-             rf'|"(?:{"|".join(numbers)})"\s*:\s*(?:{_NUMBER}|null|NaN)'
-             rf'|"(?!(?:{"|".join(texts + numbers)})")[^"]*+"\s*:\s*{_VALUE}')
-    return rf'^\s*\{{\s*(?:(?:{value})\s*(?:,(?=\s*")\s*|(?=\}})))*+\}}\s*$'
-
-
-_WELL_TYPED_OBJECT = _well_typed()
-_WRONG_TYPES = "|".join(_wrong_type([wire], dtype) for wire, _, dtype in model.PAYLOAD_FIELDS)
-
-
-def _text_field(c: Column, wire: str, plain: Column) -> Column:
-    missing = (c == F.lit(_NAN_TEXT)) & plain.rlike(rf'"{wire}"\s*:\s*NaN\b')
-    return F.when(missing, F.lit(None).cast("string")).otherwise(c)
-
-
-def _number_field(c: Column) -> Column:
-    return F.when(F.isnan(c), F.lit(None).cast("double")).otherwise(c)
+def _has_type(field: Column, dtype: T.DataType) -> Column:
+    """Whether a field has its type or is missing."""
+    found = F.schema_of_variant(field)
+    if isinstance(dtype, T.DoubleType):
+        found = F.substring_index(found, "(", 1)
+    return F.coalesce(found.isin(_RIGHT_TYPES[dtype.simpleString()]), F.lit(True))
 
 
 def parse_event_time(text: Column) -> Column:
-    return parse_utc(text, model.EVENT_TIME_FORMATS)
+    return parse_utc_text(text)
 
 
 def decode_reports(raw: DataFrame) -> DataFrame:
@@ -89,50 +70,34 @@ def decode_reports(raw: DataFrame) -> DataFrame:
     JSON object).  Records landed twice stay twice; see
     ``operators.dedup.distinct_records``.
     """
-    text = F.col("value").cast("string")
-    payload = F.from_json(text, PAYLOAD_SCHEMA,
-                          {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD})
-    plain = F.when(text.contains("\\"), F.regexp_replace(text, r"\\.", "")).otherwise(text)
     # A one-element inline is a barrier: filters on decoded fields stay above it,
-    # so the optimizer cannot copy the parse or the checks into every predicate.
-    parsed = raw.select(
-        "topic", "partition", "offset",
-        F.col("timestamp").alias("arrival_time"),
-        F.col("value"),
-        F.inline(F.array(F.struct(payload.alias("j"), plain.alias("plain")))),
-    )
-    plain = F.col("plain")
+    # so the optimizer cannot copy the parse into every predicate.
+    texts = raw.select("topic", "partition", "offset", F.col("timestamp").alias("arrival_time"), "value",
+                       json_text(F.col("value")).alias("text"))
+    payload = F.from_json("text", PAYLOAD_SCHEMA, {**_STRICT, "columnNameOfCorruptRecord": CORRUPT_FIELD})
+    parsed = texts.select("*", F.inline(F.array(F.struct(payload.alias("j")))))
     j = F.col("j")
-    bad_text = j[CORRUPT_FIELD].isNotNull()
+    whole = j[CORRUPT_FIELD].isNull()
+    decodable = is_object(F.col("text"), j.isNotNull() & whole)
+    right, fields = whole, []
+    for wire, column, dtype in model.PAYLOAD_FIELDS:
+        typed = _has_type(j[wire], dtype)
+        right = right & typed
+        value = F.try_variant_get(j[wire], "$", dtype.simpleString())
+        fields.append(F.when(F.col("decodable") & typed, value).alias(column))
     reason = (F.when(F.col("value").isNull(), F.lit("null_value"))
               .when(F.octet_length("value") == 0, F.lit("empty_value"))
-              .when(j.isNull(), F.lit("malformed_json"))
-              .when(~bad_text & plain.rlike(_WELL_TYPED_OBJECT), F.lit(None))
-              .when(~_is_object(plain), F.lit("malformed_json"))
-              .when(bad_text | plain.rlike(_WRONG_TYPES), F.lit("bad_field_type")))
-    checked = parsed.select("*", F.inline(F.array(F.struct(reason.alias("reason")))))
-    fields = []
-    for wire, column, dtype in model.PAYLOAD_FIELDS:
-        c = j[wire]
-        if isinstance(dtype, T.StringType):
-            c = _text_field(c, wire, plain)
-        elif isinstance(dtype, T.DoubleType):
-            c = _number_field(c)
-        lost = (F.col("reason") == "malformed_json") | (
-            (F.col("reason") == "bad_field_type") & plain.rlike(_wrong_type([wire], dtype)))
-        fields.append(F.when(lost, F.lit(None).cast(dtype)).otherwise(c).alias(column))
-    return (checked
-            .select("topic", "partition", "offset", "arrival_time", "value", *fields, "reason")
+              .when(~F.col("decodable"), F.lit("malformed_json"))
+              .when(~right, F.lit("bad_field_type")))
+    return (parsed.withColumn("decodable", decodable)
+            .select("topic", "partition", "offset", "arrival_time", "value", *fields, reason.alias("reason"), "decodable")
             .select(
                 "topic", "partition", "offset", "arrival_time", "value",
                 "report_number", "source_id",
                 parse_event_time(F.col("event_text")).alias("event_time"),
                 "city", "latitude", "longitude", "description", "weapon",
                 F.col("reason").isNotNull().alias("is_corrupt"),
-                "reason",
-                (F.col("reason").isNull()
-                 | (F.col("reason") == "bad_field_type")).alias("decodable"),
-            ))
+                "reason", "decodable"))
 
 
 REPORT_COLUMNS = ["topic", "partition", "offset", "arrival_time", "report_number",
@@ -141,23 +106,19 @@ REPORT_COLUMNS = ["topic", "partition", "offset", "arrival_time", "report_number
 
 
 def decode_dynamic(raw: DataFrame) -> DataFrame:
-    """Every top-level key of each JSON-object payload with its value as text.
+    """Every top-level key of each decodable payload with its value as text.
 
     Strings come unquoted, numbers and booleans as written by the parser,
     nested values as JSON text; JSON null and the NaN token give NULL.  When a
     key repeats, the last value wins.
     """
-    m = F.from_json(F.col("value").cast("string"), "map<string,string>",
-                    {"mode": "PERMISSIVE"})
-    return (raw.select("topic", "partition", "offset", m.alias("m"))
-            .where(F.col("m").isNotNull())
+    texts = raw.select("topic", "partition", "offset", json_text(F.col("value")).alias("text"))
+    m = F.from_json("text", "map<string,string>", _STRICT)
+    return (texts.select("*", F.inline(F.array(F.struct(m.alias("m")))))
+            .where(F.col("m").isNotNull() & is_object(F.col("text"), F.lit(True)))
             .select("topic", "partition", "offset", F.map_entries("m").alias("m"))
             .select("topic", "partition", "offset", F.inline(F.filter("m", lambda pair, i: ~F.array_contains(
-                F.slice(F.col("m.key"), i + 2, F.size("m")), pair["key"]))).alias("json_key", "json_value"))
-            .select("topic", "partition", "offset", "json_key",
-                    F.when(F.col("json_value") == F.lit(_NAN_TEXT),
-                           F.lit(None).cast("string"))
-                    .otherwise(F.col("json_value")).alias("json_value")))
+                F.slice(F.col("m.key"), i + 2, F.size("m")), pair["key"]))).alias("json_key", "json_value")))
 
 
 def encode_report(reports: DataFrame) -> DataFrame:

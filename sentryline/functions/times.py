@@ -19,6 +19,12 @@ def parse_utc(text: Column, layouts: list[str]) -> Column:
     return tries[0] if len(tries) == 1 else F.coalesce(*tries)
 
 
+def parse_utc_text(text: Column) -> Column:
+    """Read ``yyyy-MM-dd HH:mm:ss``, or the same with a ``T``, as a UTC time; NULL if it has another form or no such time exists."""
+    fits = text.rlike(r"^(?!0000)\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d\z")
+    return F.when(fits, F.concat(text, F.lit("Z")).try_cast("timestamp"))
+
+
 def format_text(ts: Column) -> Column:
     """Format a time as ``yyyy-MM-dd HH:mm:ss`` (session zone, UTC in jobs)."""
     return F.date_format(ts, TEXT_LAYOUT)

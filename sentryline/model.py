@@ -52,9 +52,6 @@ WEAPON_NULL_TOKENS = ["", "None", "NaN", "nan"]
 # Date layouts found in the history export, tried in this order.
 HISTORY_DATE_FORMATS = ["yyyy-MM-dd HH:mm:ss", "dd-MM-yyyy HH:mm", "yyyy-MM-dd"]
 
-# Event-time layouts of the payload's timestamp text.
-EVENT_TIME_FORMATS = ["yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd'T'HH:mm:ss"]
-
 # Payload keys of the fixed report schema: (wire key, column, type).
 PAYLOAD_FIELDS = [
     ("Report Number", "report_number", T.LongType()),
