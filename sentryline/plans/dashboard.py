@@ -8,6 +8,8 @@ that small set.
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,11 +17,12 @@ from sentryline import model
 from sentryline.functions import rules
 from sentryline.functions.codec import decode_reports
 from sentryline.functions.mapgrid import cell_x, cell_y
-from sentryline.functions.times import format_text, utc_hour
+from sentryline.functions.rules import is_critical_weapon
+from sentryline.functions.times import format_text, utc_day, utc_hour
 from sentryline.operators.lookup import bounded_broadcast
 from sentryline.operators.topk import newest
 from sentryline.plans import base
-from sentryline.session import use_utc
+from sentryline.session import scratch_path, use_utc
 from sentryline.sources import tables
 
 LATEST_COLUMNS = ["rank", "topic", "partition", "offset", "arrival_time", "event_time",
@@ -249,3 +252,42 @@ def hourly_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
                  F.count_if(rules.is_critical_weapon(F.col("weapon"))).alias("critical_incidents"),
                  F.count_distinct("source_id").cast("bigint").alias("unique_sources")))
 
+
+
+def save_hourly_summary(spark: SparkSession, base_dir: str, path: str) -> None:
+    """Write the headline figures of each UTC hour of arrival and city as a table, with a sketch of the sources seen.
+
+    Sketches of several hours add up to that of all their sources, each counted once.
+    """
+    r = _decodable(spark, base_dir, ["arrival_time", "city", "weapon", "source_id"])
+    (r.groupBy(utc_hour(F.col("arrival_time")).alias("hour"), "city")
+     .agg(F.count(F.lit(1)).alias("total_incidents"), F.count_if(is_critical_weapon(F.col("weapon"))).alias("critical_incidents"),
+          F.hll_sketch_agg("source_id").alias("sources"))
+     .write.parquet(path))
+
+
+def kpis_for_periods(summary: DataFrame, periods: list[tuple[datetime, datetime]] | None = None) -> DataFrame:
+    """Headline figures per city for periods of full UTC hours, from an hourly summary alone.
+
+    Periods may overlap; their ends are excluded.  By default, there is one for each day from the
+    first to the last report, and one for all these days.  ``unique_sources`` is an estimate.
+    """
+    if periods is None:
+        first, last = summary.agg(*[F.unix_date(utc_day(f("hour"))) for f in (F.min, F.max)]).first()
+        days = range(first, last + 1) if first is not None else []
+        epoch = datetime(1970, 1, 1, tzinfo=timezone.utc)
+        spans = dict.fromkeys([*((d, d + 1) for d in days), *([(first, last + 1)] if days else [])])
+        periods = [tuple(epoch + timedelta(days=d) for d in span) for span in spans]
+    asked = summary.sparkSession.createDataFrame(periods, "period_start timestamp, period_end timestamp").distinct()
+    hours = asked.where("period_start < period_end").withColumn(
+        "hour", F.explode(F.sequence("period_start", F.col("period_end") - F.expr("INTERVAL 1 HOUR"), F.expr("INTERVAL 1 HOUR"))))
+    return (summary.join(hours, "hour").groupBy("period_start", "period_end", "city")
+            .agg(F.sum("total_incidents").alias("total_incidents"), F.sum("critical_incidents").alias("critical_incidents"),
+                 F.hll_sketch_estimate(F.hll_union_agg("sources")).alias("unique_sources")))
+
+
+def kpis_for_any_period(spark: SparkSession, base_dir: str, periods: list[tuple[datetime, datetime]] | None = None) -> DataFrame:
+    """Headline figures per city and period, by default for each day and for all days together."""
+    path = scratch_path(spark, "hourly-summary")
+    save_hourly_summary(spark, base_dir, path)
+    return kpis_for_periods(spark.read.parquet(path), periods)

@@ -152,12 +152,16 @@ def publish_messages(messages: DataFrame, folder: str, number: str) -> None:
 
 
 def publish_history_reports(spark: SparkSession, base_dir: str, seed: int = DEFAULT_SEED,
-                            stamp: str = DEFAULT_START) -> DataFrame:
-    """Publish every history report once as a message, then read the topic back as typed reports."""
+                            stamp: str | None = None) -> DataFrame:
+    """Publish every history report once as a message, then read the topic back as typed reports.
+
+    ``stamp`` is the time that the messages carry as text, by default the current one.
+    """
     use_utc(spark)
     reports = base.distinct_history(spark, base_dir)
     folder = scratch_path(spark, "published")
-    publish_messages(_messages(spark, base_dir, reports, "report_id", F.lit(stamp), seed),
+    publish_messages(_messages(spark, base_dir, reports, "report_id",
+                               format_text(F.current_timestamp()) if stamp is None else F.lit(stamp), seed),
                      tables.table_path(folder, "report_messages"), "report_id")
     read = base.topic_records(spark, folder)
     history = tables.read_table(spark, folder, "report_messages").select("offset", "original_date")

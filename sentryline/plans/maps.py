@@ -8,6 +8,7 @@ still reduces to one partial row per cell per map task before the shuffle.
 from __future__ import annotations
 
 from functools import partial
+from statistics import NormalDist
 
 import numpy as np
 import pandas as pd
@@ -20,6 +21,7 @@ from sentryline.functions.times import utc_hour
 from sentryline.operators.lookup import geocode
 from sentryline.plans import base
 from sentryline.plans.dashboard import clusters_of, heat_of
+from sentryline.plans.nearby import placed_reports
 from sentryline.session import settled
 from sentryline.sources import tables
 
@@ -40,6 +42,33 @@ def marker_clusters(spark: SparkSession, base_dir: str, zoom: int = 5,
     return clusters_of(_located(spark, base_dir), zoom, cell_px)
 
 
+def significant_hotspots(spark: SparkSession, base_dir: str, zoom: int = 12, cell_px: int = 15, level: float = 0.05) -> DataFrame:
+    """Cells with more reports in and around them than chance explains.
+
+    Reports at the feed's default point, those of cities outside the gazetteer, don't count.
+    """
+    return hot_cells(heat_of(placed_reports(spark, base_dir, []), zoom, cell_px), level)
+
+
+def hot_cells(cells: DataFrame, level: float) -> DataFrame:
+    """Cells whose surroundings hold significantly many reports: (cell_x, cell_y, reports, surrounding_reports, score).
+
+    The reports of a cell and its eight neighbours are compared with what as many cells hold on average, in
+    standard deviations.  As every cell is tested, ``level`` is shared by all of them.
+    """
+    cells = settled(cells.select("cell_x", "cell_y", "reports"))
+    n, mean, deviation = cells.agg(F.count(F.lit(1)), F.avg("reports"), F.stddev_pop("reports")).first()
+    threshold = -NormalDist().inv_cdf(level / n) if n > level else float("-inf")
+    steps = F.array(*[F.struct(F.lit(x).alias("x"), F.lit(y).alias("y")) for x in (-1, 0, 1) for y in (-1, 0, 1)])
+    around = (cells.select("*", F.explode(steps).alias("step"))
+              .groupBy((F.col("cell_x") + F.col("step.x")).alias("cell_x"), (F.col("cell_y") + F.col("step.y")).alias("cell_y"))
+              .agg(F.count(F.lit(1)).alias("k"), F.sum("reports").alias("surrounding_reports")))
+    usual = F.lit(deviation) * F.sqrt(F.col("k") * (n - F.col("k")) / (n - 1.0))
+    return (cells.join(around, ["cell_x", "cell_y"]).where((F.lit(deviation) > 0) & (F.col("k") < n))
+            .withColumn("score", (F.col("surrounding_reports") - F.col("k") * F.lit(mean)) / usual)
+            .where(F.col("score") > threshold).select("cell_x", "cell_y", "reports", "surrounding_reports", "score"))
+
+
 def heat_grid_by_hour(spark: SparkSession, base_dir: str, zoom: int = 5,
                       cell_px: int = 15) -> DataFrame:
     """Density cells per UTC hour of event time."""

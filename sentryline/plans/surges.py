@@ -54,8 +54,9 @@ def place_surges(spark: SparkSession, base_dir: str, critical_above: int = model
 
     ``hidden`` marks those that no single spelling reaches on its own.
     """
-    cities = threat_alerts(spark, base_dir).where(F.col("city").isNotNull())
-    named = cities.select("window_start", "crime_count", canonical_city(F.col("city")).alias("canonical"))
+    cities = settled(threat_alerts(spark, base_dir).where(F.col("city").isNotNull()))
+    spellings = cities.select("city").distinct().withColumn("canonical", canonical_city(F.col("city")))
+    named = cities.join(bounded_broadcast(settled(spellings)), "city")
     places = bounded_broadcast(_places(tables.read_gazetteer(spark, base_dir)))
     return (named.join(places, "canonical", "left")
             .groupBy("window_start", F.coalesce("known_place", "canonical").alias("place"))
@@ -84,3 +85,68 @@ def unusual_city_minutes(spark: SparkSession, base_dir: str, z: float = 3.0) ->
     return (joined.where(F.col("crime_count") > F.col("minute_mean") + F.lit(float(z)) * F.col("minute_stddev"))
             .select("window_start", "city", "crime_count", "minute_mean", "minute_stddev",
                     ((F.col("crime_count") - F.col("minute_mean")) / F.col("minute_stddev")).alias("score")))
+
+
+def _critical(spark: SparkSession, base_dir: str) -> DataFrame:
+    return threat_alerts(spark, base_dir).where(F.col("threat_level") == model.CRITICAL).select("window_start", "city")
+
+
+def source_state_at_surge(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For each critical city-minute and registered source, the source's last report before that minute."""
+    reports = base.reports(spark, base_dir, ["arrival_time", "event_time", "city", "source_id", "latitude", "longitude"],
+                           timed=True)
+    return last_reports_before(_critical(spark, base_dir), reports, tables.read_feed_sources(spark, base_dir))
+
+
+def last_reports_before(surges: DataFrame, reports: DataFrame, sources: DataFrame) -> DataFrame:
+    """Every row of ``surges`` with every source and what that source reported last before ``window_start``.
+
+    Reports are first reduced to the last one of each source and minute.  Only
+    these, and the minutes of surges, are put in order for each source.
+    """
+    surges = settled(surges)
+    sources = bounded_broadcast(sources.select("source_id"))
+    state = ["last_time", "last_city", "last_latitude", "last_longitude"]
+    report = F.struct(F.col("event_time").alias("last_time"), *[c for c in model.ARRIVAL_ORDER],
+                      *[F.col(c).alias(f"last_{c}") for c in ("city", "latitude", "longitude")])
+    # A report counts from the first full minute after it.
+    minute = F.timestamp_seconds((F.floor(F.unix_seconds("event_time") / 60) + 1) * 60)
+    reported = (reports.join(sources, "source_id", "left_semi")
+                .groupBy("source_id", minute.alias("window_start")).agg(F.max(report).alias("report")))
+    asked = surges.select("window_start").distinct().crossJoin(sources).withColumn("asked", F.lit(True))
+    so_far = Window.partitionBy("source_id").orderBy("window_start").rowsBetween(Window.unboundedPreceding, 0)
+    known = (asked.join(reported, ["source_id", "window_start"], "full")
+             .withColumn("report", F.last("report", ignorenulls=True).over(so_far)).where("asked")
+             .select("window_start", "source_id", *[F.col(f"report.{c}").alias(c) for c in state]))
+    return surges.join(known, "window_start").select(
+        "window_start", "city", "source_id", *state,
+        (F.unix_seconds("window_start") - F.unix_seconds("last_time")).alias("silent_seconds"))
+
+
+def linked_city_surges(spark: SparkSession, base_dir: str, within: int = 10, z: float = 3.0, least: int = 3) -> DataFrame:
+    """Pairs of cities of which one is often critical within some minutes after the other."""
+    return linked_surges(threat_alerts(spark, base_dir), within, z, least)
+
+
+def linked_surges(alerts: DataFrame, within: int, z: float, least: int) -> DataFrame:
+    """Ordered pairs in which ``next_city`` follows ``city`` at least ``least`` times and more often than chance explains.
+
+    Chance is how often ``next_city`` becomes critical within as many minutes after any minute of the period.
+    """
+    minute = F.floor(F.unix_seconds("window_start") / 60)
+    alerts = settled(alerts.select(minute.alias("minute"), "city", "threat_level"))
+    first, last = alerts.agg(F.min("minute"), F.max("minute")).first()
+    surges = alerts.where((F.col("threat_level") == model.CRITICAL) & F.col("city").isNotNull()).select("minute", "city")
+    # Each minute before which a surge lies ahead, once for each city.
+    ahead = settled(surges.select(F.col("city").alias("next_city"), F.explode(
+        F.sequence(F.col("minute") - within, F.col("minute") - 1)).alias("minute")).distinct())
+    minutes = (last or 0) - (first or 0) + 1
+    chances = (ahead.where(F.col("minute") >= (first or 0)).groupBy("next_city")
+               .agg((F.count(F.lit(1)) / F.lit(float(minutes))).alias("chance")))
+    followed = (surges.join(ahead, "minute").where("city <> next_city").groupBy("city", "next_city")
+                .agg(F.count(F.lit(1)).alias("followed")).where(F.col("followed") >= least))
+    expected = F.col("surges") * F.col("chance")
+    return (followed.join(surges.groupBy("city").agg(F.count(F.lit(1)).alias("surges")), "city").join(chances, "next_city")
+            .withColumn("expected", expected)
+            .where(F.col("followed") - F.col("expected") > z * F.sqrt(F.col("expected") * (1 - F.col("chance"))))
+            .select("city", "next_city", "surges", "followed", "expected", (F.col("followed") / F.col("expected")).alias("lift")))

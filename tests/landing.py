@@ -33,13 +33,13 @@ def split_topic(path: str, pieces: int) -> list[pa.Table]:
     return [t.slice(i * size, size) for i in range(pieces) if i * size < t.num_rows]
 
 
-def messages(rows: list[tuple[str, str]], start_offset: int = 0) -> pa.Table:
-    """Made-up test messages: (city, event time text) to topic records."""
+def messages(rows: list[tuple], start_offset: int = 0) -> pa.Table:
+    """Made-up test messages: (city, event time text) and, if wanted, a source id, to topic records."""
     import datetime as dt
 
     values, offsets, stamps = [], [], []
-    for i, (city, when) in enumerate(rows):
-        payload = {"source_id": "CCTV_CAM_01", "timestamp": when, "City": city,
+    for i, (city, when, *source) in enumerate(rows):
+        payload = {"source_id": source[0] if source else "CCTV_CAM_01", "timestamp": when, "City": city,
                    "latitude": 28.7, "longitude": 77.1, "Crime Description": "ROBBERY",
                    "Weapon Used": "Knife"}
         values.append(json.dumps(payload).encode())
