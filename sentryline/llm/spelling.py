@@ -32,7 +32,7 @@ from sentryline.session import settled
 BUCKET_WORDS = 2048   # on average
 TILE_WORDS = 16384    # of a bucket that one task indexes, and that it looks up
 LOOKED_UP = 4096      # words searched for at once
-DISTINCT = 1_000_000  # words that a task counts before it passes the counts on
+DISTINCT = 200_000   # words that a task counts before it passes the counts on
 
 # Letters are A to Z, a to z and the code points 192 to 255; only A to Z become lower case.
 _LETTERS = bytes(c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c >= 192 else 32 for c in range(256))
