@@ -23,7 +23,6 @@ from pyspark.sql.types import StructType
 Message = dict[str, str]
 Template = Callable[[list[Message]], str]
 
-CONTEXT = 8  # turns
 START, END = "<|im_start|>", "<|im_end|>"
 _SPANS = ("array<struct<role:string,start:bigint,end:bigint,text_start:bigint,text_end:bigint,loss:boolean>>")
 
@@ -69,58 +68,29 @@ def shared(a: str, b: str) -> int:
     return low
 
 
-def render(messages: list[Message], template: Template, learn: str = "assistant",
-           context: int | None = CONTEXT) -> tuple[str, list[dict], list[int]]:
+def render(messages: list[Message], template: Template, learn: str = "assistant") -> tuple[str, list[dict], list[int]]:
     """The formatted text, the turns' spans, and the numbers of turns at which earlier output changed.
 
     Spans hold character positions.  ``loss`` marks the turns of the role to be
-    learned.  A turn is rendered after ``context`` to twice as many turns before
-    it, so that a long conversation's cost grows with its length.  If the pieces
-    found in this way don't add up to the whole conversation's rendering, earlier
-    output changes, or the template raises an error, which it may do without the
-    conversation's beginning, all is done again with every turn's full prefix.
-    After a change of earlier output, the spans found so far no longer fit: they
-    are dropped and the next one starts where the outputs part.
+    learned.  Every turn is rendered after all turns before it, since a template may
+    do anything with them.  After a change of earlier output, the spans found so far
+    no longer fit: they are dropped and the next one starts where the outputs part.
     """
-    whole = template(messages)
-    if context:
-        try:
-            found = find_turns(messages, template, learn, context)
-        except Exception:
-            found = None
-        if found and "".join(found[0]) == whole and not found[2]:
-            return whole, *found[1:]
-    return whole, *find_turns(messages, template, learn, None)[1:]
-
-
-def find_turns(messages: list[Message], template: Template, learn: str,
-               context: int | None) -> tuple[list[str], list[dict], list[int]]:
-    """What each turn adds to the output, the turns' spans, and the turns at which earlier output changed.
-
-    With a ``context``, the search ends at the first such change.
-    """
-    before, first, done, pieces, spans, rewrites = "", 0, 0, [], [], []
+    before, spans, rewrites = "", [], []
     for k, message in enumerate(messages):
-        if context and first < (k // context - 1) * context:
-            first = (k // context - 1) * context
-            before = template(messages[first:k])
-        now = template(messages[first:k + 1])
+        now = template(messages[:k + 1])
         start = shared(before, now)
         if start < len(before):
             rewrites.append(k)
-            if context:
-                break
             spans.clear()
         # Two texts that differ in their first and last character show where the text stands.
-        one, two = (template([*messages[first:k], {**message, "text": probe}]) for probe in ("a", "b"))
+        one, two = (template([*messages[:k], {**message, "text": probe}]) for probe in ("a", "b"))
         head = shared(one, two)
         tail = len(one) - head - 1
-        shift = done - len(before)
-        spans.append({"role": message["role"], "start": start + shift, "end": len(now) + shift,
-                      "text_start": head + shift, "text_end": len(now) - tail + shift, "loss": message["role"] == learn})
-        pieces.append(now[start:])
-        before, done = now, shift + len(now)
-    return pieces, spans, rewrites
+        spans.append({"role": message["role"], "start": start, "end": len(now), "text_start": head,
+                      "text_end": len(now) - tail, "loss": message["role"] == learn})
+        before = now
+    return before, spans, rewrites
 
 
 def format_conversations(turns: DataFrame, template: Template = marked_turns, learn: str = "assistant",

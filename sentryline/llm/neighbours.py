@@ -172,7 +172,8 @@ def search(vectors: DataFrame, is_query: Column, k: int = 20, partitions: int =
     not finite throughout take no part.  ``partitions`` is a power of two; how many
     of them a query looks through follows from ``recall``, the share of true
     neighbours to be found.  Clustered vectors need few; vectors without any
-    structure need most.  A partition is compared in blocks of bounded size, so it
+    structure need most.  A query looks through more if fewer could hold less than ``k``
+    other rows.  A partition is compared in blocks of bounded size, so it
     may hold any share of the vectors.
     """
     rows = vectors.select(F.col(id_column).alias("id"), F.col(vector_column).alias("vector"), is_query.alias("asks")
@@ -183,17 +184,24 @@ def search(vectors: DataFrame, is_query: Column, k: int = 20, partitions: int =
     router, probes = (train(matrix(chosen).astype(float), partitions, recall) if len(chosen) >= 8 * partitions
                       else (None, 1))  # too few vectors to divide
 
-    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ranked = router.rank(matrix(batch.column(1)), probes) if router else np.zeros((batch.num_rows, 1), np.int32)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(list(ranked), pa.list_(pa.int32()))],
-                                             names=["id", "vector", "asks", "parts"])
-
     types = dict(rows.dtypes)
-    routed = rows.mapInArrow(route, f"id {types['id']}, vector {types['vector']}, asks boolean, parts array<int>")
+
+    def routed_to(most: int) -> DataFrame:
+        """The rows with their ``most`` probable partitions."""
+        def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                ranked = router.rank(matrix(batch.column(1)), most) if router else np.zeros((batch.num_rows, 1), np.int32)
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(list(ranked), pa.list_(pa.int32()))],
+                                                 names=["id", "vector", "asks", "parts"])
+
+        return rows.mapInArrow(route, f"id {types['id']}, vector {types['vector']}, asks boolean, parts array<int>")
+
     # One row per partition.
-    sizes = routed.groupBy(F.get("parts", F.lit(0)).alias("part")).agg(
-        F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).cast("int").alias("blocks"))
+    held = routed_to(1).groupBy(F.get("parts", F.lit(0)).alias("part")).agg(F.count(F.lit(1)).alias("rows")).collect()
+    smallest = np.cumsum(sorted([0] * (partitions - len(held)) + [r["rows"] for r in held])) if router else np.zeros(0)
+    routed = routed_to(max(probes, min(partitions, int(np.searchsorted(smallest, k + 1)) + 1)))
+    sizes = vectors.sparkSession.createDataFrame(
+        [(r["part"], -(-r["rows"] // BLOCK_ROWS)) for r in held], "part int, blocks int")
     asked = routed.where("asks").select("id", "vector", F.explode("parts").alias("part"))
     asks = asked.groupBy("part").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).cast("int").alias("groups"))
     plan = F.broadcast(sizes.join(asks, "part"))

@@ -168,6 +168,15 @@ def test_template_that_rewrites_history_is_noticed():
     assert chat.render(messages, forgetful)[2] == [2, 3]
 
 
+def test_template_that_shortens_long_histories():
+    def shortening(messages):
+        short = 20 <= len(messages) < 30
+        return "".join(f"[{m['text'][:3] if short and i < len(messages) - 4 else m['text']}]" for i, m in enumerate(messages))
+
+    messages = [{"role": "user", "text": f"hello {i}"} for i in range(40)]
+    assert chat.render(messages, shortening)[2] == [19, *range(20, 30)]
+
+
 def test_template_that_needs_the_beginning():
     def strict(messages):
         turns = messages[messages[0]["role"] == "system":]
@@ -287,6 +296,15 @@ def test_network_gives_probabilities_and_right_gradients():
         assert (up - down) / (2 * step) == pytest.approx(getattr(slopes, name)[at], rel=0.05, abs=2e-5)
 
 
+def test_each_query_finds_enough_vectors(spark):
+    rng = np.random.default_rng(5)
+    # Clusters of 18, fewer than are asked for.
+    made = np.repeat(rng.normal(size=(17, 8)) * 9, 18, axis=0)[:300] + 0.1 * rng.normal(size=(300, 8))
+    table = spark.createDataFrame([(i, [float(x) for x in v]) for i, v in enumerate(made)], "vec_id bigint, embedding array<double>")
+    found = neighbours.search(table, table.vec_id % 20 == 0, k=20).groupBy("query_id").count().collect()
+    assert [r["count"] for r in found] == [20] * 15
+
+
 def test_nearest_vectors(spark):
     rng = np.random.default_rng(4)
     made = np.repeat(rng.normal(size=(8, 6)), 60, axis=0) + 0.2 * rng.normal(size=(480, 6))
