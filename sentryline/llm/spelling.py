@@ -160,7 +160,8 @@ def near_pairs(words: DataFrame) -> DataFrame:
     # Near words have the same length or one letter more, so each is dealt by the halves of either length.
     def half(from_back: bool, less: int):
         size = F.length("word") - less
-        part = F.right("word", size - F.floor(size / 2).cast("int")) if from_back else F.left("word", F.floor(size / 2).cast("int"))
+        first = F.floor(size / 2).cast("int")
+        part = F.right("word", size - first) if from_back else F.left("word", first)
         return F.struct(F.lit(from_back).alias("from_back"),
                         F.pmod(F.xxhash64(size, part), F.lit(buckets)).alias("bucket"))
 
@@ -200,9 +201,11 @@ def near_pairs(words: DataFrame) -> DataFrame:
 def group_variants(words: DataFrame, ratio: int = 5) -> DataFrame:
     """The usual spelling of each word: (word, n, n_near, form, form_n, root).
 
-    ``words`` has distinct ``word`` and ``n``; a NULL or empty word has no near ones.  ``n_near`` words differ from it by one letter.
-    The most frequent of them (ties: the smallest) is its ``form``, if it is at least ``ratio`` times as frequent;
-    else ``form`` is NULL.  ``root`` is the last word on the way from form to form, or the word itself.
+    ``words`` has distinct ``word`` and ``n``; a NULL or empty word has no near ones.
+    ``n_near`` words differ from it by one letter.  The most frequent of them (ties: the
+    smallest) is its ``form``, if it is at least ``ratio`` times as frequent; else
+    ``form`` is NULL.  ``root`` is the last word on the way from form to form, or the
+    word itself.
     """
     words = settled(words.select("word", F.col("n").cast("bigint").alias("n")))
     best = (near_pairs(words.where("word <> ''")).groupBy("word")
