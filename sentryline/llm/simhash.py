@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from sentryline.operators.components import connected_components
 from sentryline.llm.texts import map_texts
-from sentryline.session import checkpoint_root
+from sentryline.session import checkpoint_root, scratch_path
 
 SEED = 42
 BUCKET_ROWS = 512   # fingerprints that share the leading bits of a block, on average
@@ -131,3 +131,22 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 3, id_colum
     named = rooted.join(lowest, "root").select("bits", "component_id")
     return prints.join(named, "bits").select(
         id_column, F.lpad(F.lower(F.hex("bits")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def keep_one_of_each(docs: DataFrame, shingle: int = 3, radius: int = 3, id_column: str = "doc_id",
+                     text_column: str = "text") -> DataFrame:
+    """Keeps of each group of near-duplicates one row: that with the smallest id, and of several such rows any one.
+
+    Rows are told apart by a key of their own, not by id, so ids may repeat or be
+    NULL.  The rows are written once with their keys, since numbering them again
+    could give other keys.  A column ``_key`` of the input would clash.
+    """
+    spark = docs.sparkSession
+    key = F.struct(F.col(id_column).isNull().alias("unnamed"), F.col(id_column).alias("id"),
+                   F.monotonically_increasing_id().alias("row"))
+    path = scratch_path(spark, "numbered")
+    docs.withColumn("_key", key).write.parquet(path)
+    numbered = spark.read.parquet(path)
+    groups = near_duplicates(numbered, shingle, radius, "_key", text_column)
+    first = groups.where("_key.row = component_id.row").select(F.col("_key.row").alias("_row"))
+    return numbered.join(first, F.col("_key.row") == F.col("_row"), "left_semi").select(docs.columns)

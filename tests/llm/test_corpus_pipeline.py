@@ -31,3 +31,47 @@ def test_one_row_of_each_group_of_near_duplicates_stays(spark):
     docs = spark.createDataFrame([(*r, "aa") for r in rows], DOCS).repartition(4)
     kept = [(r["doc_id"], r["text"] or "") for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()]
     assert sorted(kept, key=str) == sorted([(1, a), (None, b), (3, c), (0, d), (9, e), (5, "")], key=str)
+
+
+# Columns that a table may have of its own, named like what the stages add, in any case.
+OWN = ["score", "lang_pred", "likeness", "Words", "hits", "items", "hit_words", "lines_removed", "size", "target",
+       "source_size", "taken", "epoch", "_key", "_text", "_lines", "_id", "_left", "_source", "_range", "fingerprint", "with.dot"]
+
+
+def write_benchmark(spark, folder):
+    spark.createDataFrame([("b1", "one two three four five six seven eight nine ten eleven twelve thirteen")],
+                          "item_id string, text string").write.parquet(f"{folder}/benchmark.parquet")
+
+
+def test_own_columns_pass_all_stages(spark, scratch):
+    rng = random.Random(9)
+    write_benchmark(spark, scratch)
+    rows = [(i, made_text(rng, "ka la mi to str enz".split()), "aa", "s") for i in range(40)]
+    rows += [(40, " ".join(made_text(rng, "ka la mi to".split(), 100) for _ in range(300)), "aa", None)]
+    own = ", ".join(f"`{c}` string" for c in OWN)
+    docs = spark.createDataFrame([(*r, *(f"{c} {r[0]}" for c in OWN)) for r in rows],
+                                 f"doc_id bigint, text string, lang string, source string, {own}")
+    columns = docs.columns
+    for name, stage in corpus_pipeline.STAGES:
+        path = f"{scratch}/{name}"
+        stage(spark, docs, scratch).write.parquet(path)
+        docs = spark.read.parquet(path)
+        assert docs.columns == columns + ["new_epoch"] * (name == "source mix")
+        found = docs.collect()
+        assert {r["doc_id"] for r in found} == set(range(41))
+        assert all(r[c] == f"{c} {r['doc_id']}" for r in found for c in OWN)
+
+
+def test_no_documents(spark, scratch):
+    write_benchmark(spark, scratch)
+    spark.createDataFrame([], "doc_id bigint, text string, lang string, source string").write.parquet(f"{scratch}/documents.parquet")
+    mix = corpus_pipeline.run(spark, scratch)
+    assert mix.columns == ["doc_id", "text", "lang", "source", "epoch"] and mix.collect() == []
+
+
+def test_contaminated_documents_go(spark, scratch):
+    write_benchmark(spark, scratch)
+    item = "One two, three four five six seven eight nine ten eleven twelve THIRTEEN"
+    rows = [(1, f"so {item} then"), (2, item[:-9]), (3, f"{item} {'more ' * 300}"), (4, None), (5, "")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    assert {r["doc_id"] for r in corpus_pipeline.drop_contaminated(spark, docs, scratch).collect()} == {2, 3, 4, 5}
