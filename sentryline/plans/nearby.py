@@ -59,16 +59,26 @@ def confirmed(reports: DataFrame, reach_km: float, minutes: int) -> DataFrame:
 
     classes = [rule[1] for rule in model.SOURCE_RULES] + [model.SOURCE_FALLBACK[0]]
     missing = F.array_except(F.array(*map(F.lit, classes)), "present")
-    near = cells_in_reach(F.col("latitude"), F.col("longitude"), reach_km, reach_km)
-    open_rows = (known.withColumn("missing", missing).where(F.size("missing") > 0)
-                 .withColumn("near", F.explode(near))
-                 .withColumn("around", F.explode(F.sequence(F.col("slot") - 1, F.col("slot") + 1))))
-    others = rows.select("source_class", "latitude", "longitude", "micros", F.col("slot").alias("around"),
-                         cell(F.col("latitude"), F.col("longitude"), reach_km).alias("near"))
-    compared = (open_rows.alias("r").join(others.alias("o"), ["near", "around"])
-                .where(F.array_contains("missing", F.col("o.source_class"))
-                       & (F.abs(F.col("r.micros") - F.col("o.micros")) <= span) & (_apart("r", "o") <= reach_km))
-                .select(*[f"r.{c}" for c in columns], F.col("o.source_class").alias("by")))
+    asking = known.select(*columns, "latitude", "longitude", "micros", "slot", F.explode(missing).alias("by"))
+    others = rows.select(F.col("source_class").alias("by"), "latitude", "longitude", "micros", "slot")
+    # Of each class, the fewer rows are copied to all cells and spans around: those that miss it or those that have it.
+    have = {r[0]: r[1] for r in others.groupBy("by").count().collect()}
+    seek = {r[0]: r[1] for r in asking.groupBy("by").count().collect()}
+    rare = [c for c in classes if have.get(c, 0) < seek.get(c, 0)]
+    at = cell(F.col("latitude"), F.col("longitude"), reach_km)
+
+    def around(some: DataFrame) -> DataFrame:
+        return (some.withColumn("at", F.explode(cells_in_reach(F.col("latitude"), F.col("longitude"), reach_km, reach_km)))
+                .withColumn("slot", F.explode(F.sequence(F.col("slot") - 1, F.col("slot") + 1))))
+
+    def meet(askers: DataFrame, answers: DataFrame) -> DataFrame:
+        return (askers.alias("r").join(answers.alias("o"), ["by", "at", "slot"])
+                .where((F.abs(F.col("r.micros") - F.col("o.micros")) <= span) & (_apart("r", "o") <= reach_km))
+                .select(*[f"r.{c}" for c in columns], "by"))
+
+    is_rare = F.col("by").isin(rare)
+    compared = (meet(asking.where(is_rare).withColumn("at", at), around(others.where(is_rare)))
+                .union(meet(around(asking.where(~is_rare)), others.where(~is_rare).withColumn("at", at))))
     return at_once.union(compared).groupBy(*columns).agg(F.sort_array(F.collect_set("by")).alias("confirmed_by"))
 
 
