@@ -6,6 +6,8 @@ works on these counts, whose number grows with the period and not with the calls
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -82,9 +84,12 @@ def locate_calls(calls: DataFrame, localities: DataFrame, most_edits: int) -> Da
     places = settled(typed.select("place_text").distinct().where("place_text is not null")
                      .withColumn("text", canonical_city("place_text")).where("text != ''"))
     known = settled(localities.withColumn("plain", canonical_city("name")))
-    near = near_texts(places.select("text").distinct(), known.select(F.col("plain").alias("name")).distinct(), most_edits)
-    nearest = (near.withColumn("least", F.min("distance").over(Window.partitionBy("text")))
-               .where(F.col("distance") == F.col("least")).select("text", F.col("name").alias("plain"), "distance"))
+    names = settled(known.select(F.col("plain").alias("name")).distinct())
+    waiting, steps = settled(places.select("text").distinct()), []
+    for edits in range(most_edits + 1):  # only texts without a nearer name go on to the next distance
+        steps.append(settled(near_texts(waiting, names, edits)))
+        waiting = settled(waiting.join(steps[-1], "text", "left_anti"))
+    nearest = reduce(DataFrame.union, steps).select("text", F.col("name").alias("plain"), "distance")
     found = F.min(F.struct("locality_id", "name", "lat", "lon"))
     by_city = settled(nearest.join(known, "plain").groupBy("text", F.col("city").alias("in_city"))
                       .agg(found.alias("own"), F.min("distance").alias("distance"), F.count(F.lit(1)).alias("candidates")))

@@ -7,7 +7,7 @@ import unicodedata
 
 import pytest
 
-from sentryline.operators.similar import near_texts
+from sentryline.operators.similar import near_texts, possible_pairs
 from sentryline.plans import helpline
 
 START = dt.datetime(2025, 5, 4)
@@ -99,3 +99,16 @@ def test_forecasts(spark):
 
 def test_no_calls_no_forecasts(spark):
     assert helpline.forecast_calls(spark.createDataFrame([], "called_at timestamp, city string")).collect() == []
+
+
+def test_names_that_end_alike_do_not_all_meet(spark):
+    """Long texts and short ones find their names, and a shared ending alone makes no pair to compare."""
+    rng = random.Random(3)
+    names = ["".join(rng.choices("abcdefghij", k=5)) + " Colony" for _ in range(300)] + ["x" * 60 + "y" * 60]
+    typed = [n[:2] + n[3:] for n in names[:50]] + ["x" * 59 + "y" * 61]
+    texts = spark.createDataFrame([(t,) for t in sorted(set(typed))], "text string")
+    known = spark.createDataFrame([(n,) for n in sorted(set(names))], "name string")
+    expected = {(t, n, d) for t in set(typed) for n in set(names) if (d := edits(t, n)) <= 2}
+    assert {tuple(r) for r in near_texts(texts, known, 2).collect()} == expected
+    assert possible_pairs(texts, known, 2).distinct().count() < 10 * len(typed)
+    assert ("x" * 59 + "y" * 61, names[-1], 1) in expected
