@@ -7,9 +7,9 @@ kind; all others fall into classes by their last letter, in which words are as
 likely as their counts in the whole corpus say.  So the model gives every word
 of the corpus a probability, while its size stays fixed.
 
-Counts cover all training documents.  The network's weights are learned from a
-share of them by truncated backpropagation: first from a small sample, then in all
-tasks at once, whose weights are averaged.  Scoring runs through whole
+Counts cover all training documents, and so do the network's weights.  They are learned by
+truncated backpropagation: a small sample gives all tasks the same start, then each task
+learns from all its documents, and the tasks' weights are averaged.  Scoring runs through whole
 texts in windows and carries the state from one window to the next.
 """
 
@@ -178,12 +178,13 @@ def windows(codes: np.ndarray, owner: np.ndarray, end_code: int) -> Iterator[tup
         yield np.maximum(read[rows], 0), fresh[rows], codes[rows] >= 0, rows
 
 
-def learn(network: Network, texts: list[np.ndarray], end_code: int, passes: int, rate: float = 0.005) -> None:
+def learn(network: Network, texts: list[np.ndarray], end_code: int, passes: int, rate: float = 0.005,
+          streams: int = 64) -> None:
     """Truncated backpropagation over ``texts`` with Adam steps, one for each window."""
     names = list(vars(network))
     first = {k: np.zeros_like(getattr(network, k)) for k in names}
     second, step = {k: np.zeros_like(v) for k, v in first.items()}, 0
-    codes, owner = side_by_side(texts, 64)
+    codes, owner = side_by_side(texts, streams)
     for _ in range(passes):
         state = np.zeros((codes.shape[1], HIDDEN), np.float32)
         for read, fresh, counted, rows in windows(codes, owner, end_code):
@@ -262,31 +263,32 @@ def frequent_words(counts: DataFrame, most: int) -> DataFrame:
     return counts.where(band >= F.lit(lowest))
 
 
-def learn_in_tasks(model: TextModel, docs: DataFrame, share: float, id_column: str, text_column: str) -> None:
-    """Every task goes on learning from its part of a ``share`` of all documents; the network gets their mean weights.
+def learn_in_tasks(model: TextModel, docs: DataFrame, text_column: str) -> None:
+    """Every task goes on learning from all its documents; the network gets the tasks' mean weights.
 
     Tasks count by the tokens they have read.  Weights are averaged in pieces, so no task holds those of all others.
     """
-    chosen = F.shiftrightunsigned(F.xxhash64(F.lit("learn"), F.col(id_column)), 11) < int(share * 2 ** 53)
     names = list(vars(model.network))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         network, index, read = deepcopy(model.network), {w: i for i, w in enumerate(model.words)}, 0
         for batch in batches:
             waiting: list[np.ndarray] = []
+            held = 0
             for k, text in enumerate(batch.column(0)):
                 waiting.append(model.coded(text.as_py() or "", index))
-                if sum(map(len, waiting)) > LEARNED_AT_ONCE or k == batch.num_rows - 1:
-                    learn(network, waiting, 0, 1, LATER_RATE)
-                    read += sum(map(len, waiting))
-                    waiting = []
+                held += len(waiting[-1])
+                if held > LEARNED_AT_ONCE or k == batch.num_rows - 1:
+                    learn(network, waiting, 0, 1, LATER_RATE, STREAMS)
+                    read += held
+                    waiting, held = [], 0
         if read:
             weights = np.concatenate([getattr(network, name).ravel() for name in names]).astype(float)
             pieces = np.array_split(weights, PIECES)
             yield pa.RecordBatch.from_arrays([pa.array(range(PIECES), pa.int32()), pa.array(pieces, pa.list_(pa.float64())),
                                               pa.array([float(read)] * PIECES)], names=["piece", "weights", "read"])
 
-    learned = docs.where(chosen).select(F.col(text_column).cast("string")).mapInArrow(
+    learned = docs.select(F.col(text_column).cast("string")).mapInArrow(
         run, "piece int, weights array<double>, read double")
     means = (learned.groupBy("piece").agg(Summarizer.mean(array_to_vector("weights"), F.col("read")).alias("mean"))
              .select("piece", vector_to_array("mean").alias("mean")).orderBy("piece").collect())
@@ -298,12 +300,11 @@ def learn_in_tasks(model: TextModel, docs: DataFrame, share: float, id_column: s
             start += own.size
 
 
-def train(docs: DataFrame, counts: DataFrame, sample: int = 1500, passes: int = 2, share: float = 0.05,
+def train(docs: DataFrame, counts: DataFrame, sample: int = 1500, passes: int = 2,
           id_column: str = "doc_id", text_column: str = "text") -> TextModel:
     """Fit on ``docs``, whose words ``counts`` has.
 
-    The network starts from about ``sample`` documents and then learns from a
-    ``share`` of all, which grows with the corpus.
+    The network starts from about ``sample`` documents and then learns from all.
     """
     total = counts.agg(F.sum("n"), F.count(F.lit(1))).first()
     head = [(bytes(r["word"]), r["n"]) for r in frequent_words(counts, HEAD).collect()]
@@ -326,7 +327,7 @@ def train(docs: DataFrame, counts: DataFrame, sample: int = 1500, passes: int =
              for r in sample_rows(docs, id_column, sample).select(id_column, text_column).orderBy(id_column).collect()]
     if texts:
         learn(model.network, texts, 0, passes)
-    learn_in_tasks(model, docs, share, id_column, text_column)
+    learn_in_tasks(model, docs, text_column)
     return model
 
 
