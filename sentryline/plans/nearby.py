@@ -67,12 +67,13 @@ def confirmed(reports: DataFrame, reach_km: float, minutes: int) -> DataFrame:
     rare = [c for c in classes if have.get(c, 0) < seek.get(c, 0)]
     at = cell(F.col("latitude"), F.col("longitude"), reach_km)
 
+    # Spark does not expect a report's copies around it and would broadcast them, hence the merge joins here and below.
     def around(some: DataFrame) -> DataFrame:
         return (some.withColumn("at", F.explode(cells_in_reach(F.col("latitude"), F.col("longitude"), reach_km, reach_km)))
                 .withColumn("slot", F.explode(F.sequence(F.col("slot") - 1, F.col("slot") + 1))))
 
     def meet(askers: DataFrame, answers: DataFrame) -> DataFrame:
-        return (askers.alias("r").join(answers.alias("o"), ["by", "at", "slot"])
+        return (askers.alias("r").join(answers.alias("o").hint("merge"), ["by", "at", "slot"])
                 .where((F.abs(F.col("r.micros") - F.col("o.micros")) <= span) & (_apart("r", "o") <= reach_km))
                 .select(*[f"r.{c}" for c in columns], "by"))
 
@@ -104,7 +105,7 @@ def dense_areas(reports: DataFrame, reach_km: float, least: int) -> DataFrame:
 
     def in_reach(some: DataFrame, others: DataFrame) -> DataFrame:
         """Pairs ``r`` of ``some`` and ``o`` of ``others`` that are near each other."""
-        return (some.select("*", near).alias("r").join(others.alias("o"), F.col("r.near") == F.col("o.cell"))
+        return (some.select("*", near).alias("r").join(others.alias("o").hint("merge"), F.col("r.near") == F.col("o.cell"))
                 .where(_apart("r", "o") <= reach_km))
 
     key = [f"r.{c}" for c in model.RECORD_KEY]
@@ -124,7 +125,7 @@ def dense_areas(reports: DataFrame, reach_km: float, least: int) -> DataFrame:
     beyond = (placed.select("*", near).join(areas.select(F.col("cell").alias("near"), F.col("area").alias("other")), "near")
               .where("area < other"))
     last = connected_components(
-        beyond.alias("r").join(placed.alias("o"), F.col("r.near") == F.col("o.cell")).where(_apart("r", "o") <= reach_km)
+        beyond.alias("r").join(placed.alias("o").hint("merge"), F.col("r.near") == F.col("o.cell")).where(_apart("r", "o") <= reach_km)
         .select(F.col("r.area").alias("a"), F.col("o.area").alias("b")))
     members = settled(placed.join(last, F.col("area") == F.col("node"), "left")
                       .withColumn("area", F.coalesce("component", "area")).drop("node", "component"))
