@@ -1,9 +1,9 @@
 """How likely texts are, by a small recurrent language model.
 
 Tokens are lower-case words and an end after each text.  A gated recurrent unit
-reads them in order and predicts the next one in two steps: its class, then the
-word within the class.  The most frequent words have classes of their own
-kind; all others fall into classes by their last letter, in which words are as
+reads them in order and predicts the next one in three steps: its class, its group
+within the class, then the word within the group.  The most frequent words have groups
+of their own kind; all others fall into groups by their last letter, in which words are as
 likely as their counts in the whole corpus say.  So the model gives every word
 of the corpus a probability, while its size stays fixed.
 
@@ -20,6 +20,7 @@ from collections import Counter
 from collections.abc import Iterator
 from copy import deepcopy
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -32,16 +33,17 @@ from sentryline.llm.texts import map_texts, sample_rows
 from sentryline.session import checkpoint_root
 
 END = b""           # the token after a text; no word is empty
-CLASSES, MEMBERS = 64, 32
-WORDS = CLASSES * MEMBERS
-ENDINGS = 32        # classes of the other words, by their last byte
+GROUPS, MEMBERS = 64, 32
+WORDS = GROUPS * MEMBERS
+ENDINGS = 32        # groups of the other words, by their last byte
+TOGETHER = 8        # groups in a class
+CLASSES = (GROUPS + ENDINGS) // TOGETHER
 HIDDEN = 32
 HEAD = 50_000       # words whose counts every task knows; the others' are joined
 STREAMS = 512       # texts that are read side by side
 WINDOW = 32
-LEARNED_AT_ONCE = 500_000  # tokens that a task lays side by side to learn from
-LATER_RATE = 0.002         # of learning in tasks, from a network that knows the frequent words already
-PIECES = 64                # in which weights are averaged
+BLOCK = 16_384      # weights that are changed at once, so that they stay in the processor's cache
+PIECES = 64         # in which weights are averaged
 
 
 def tokens(text: str) -> list[bytes]:
@@ -65,6 +67,48 @@ def ending(word: bytes) -> int:
     return WORDS + word[-1] % ENDINGS
 
 
+class Codes(dict[bytes, int]):
+    """The code of each word: its own for the most frequent ones, that of its ending for any other."""
+
+    def __missing__(self, word: bytes) -> int:
+        return ending(word)
+
+    def of(self, text: str) -> np.ndarray:
+        words = tokens(text)
+        return np.fromiter(map(self.__getitem__, words), np.int32, len(words))
+
+
+def log_shares(logits: np.ndarray, at: np.ndarray, learning: bool) -> np.ndarray:
+    """Each column's log probability of its row ``at``; if ``learning``, ``logits`` become the slopes of the loss."""
+    columns = np.arange(len(at))
+    logits -= logits.max(axis=0)
+    result = logits[at, columns]
+    np.exp(logits, out=logits)
+    total = logits.sum(axis=0)
+    if learning:
+        logits /= total
+        logits[at, columns] -= 1
+    return result - np.log(total)
+
+
+def by_gate(table: np.ndarray) -> np.ndarray:
+    """The columns of both gates and the candidate apart, each in one piece of memory."""
+    return np.ascontiguousarray(table.reshape(len(table), 3, HIDDEN).transpose(1, 0, 2))
+
+
+def sum_by_code(rows: np.ndarray, codes: np.ndarray, width: int = 8) -> np.ndarray:
+    """The sum of all rows of each code, by products with a few neighbouring codes at a time."""
+    order = np.argsort(codes.astype(np.int16), kind="stable")
+    rows, codes = rows.take(order, axis=0), codes[order]
+    chosen = (codes[:, None] % width == np.arange(width)).astype(rows.dtype)
+    sums = np.zeros((WORDS + ENDINGS, rows.shape[1]), rows.dtype)
+    edges = np.searchsorted(codes, np.arange(0, len(sums) + width, width)).tolist()
+    for k, (start, end) in enumerate(zip(edges, edges[1:])):
+        if start < end:
+            np.matmul(chosen[start:end].T, rows[start:end], out=sums[k * width:(k + 1) * width])
+    return sums
+
+
 @dataclass
 class Network:
     """Weights; the input table holds, for each code, what it adds to the three gates."""
@@ -72,6 +116,8 @@ class Network:
     state: np.ndarray
     classes: np.ndarray
     class_base: np.ndarray
+    groups: np.ndarray
+    group_base: np.ndarray
     members: np.ndarray
     member_base: np.ndarray
 
@@ -79,77 +125,101 @@ class Network:
     def new(masses: np.ndarray, seed: int = 0) -> Network:
         """Starts from the corpus: ``masses`` are the counts behind each code."""
         rng = np.random.default_rng(seed)
-        words = masses[:WORDS].reshape(CLASSES, MEMBERS)
-        by_class = np.concatenate([words.sum(axis=1), masses[WORDS:]]) + 1e-3
+        words = masses[:WORDS].reshape(GROUPS, MEMBERS)
+        groups = (np.concatenate([words.sum(axis=1), masses[WORDS:]]) + 1e-3).reshape(CLASSES, TOGETHER)
 
         def random(*shape: int) -> np.ndarray:
             return rng.normal(0, 0.1, shape).astype(np.float32)
 
-        return Network(random(WORDS + ENDINGS, 3 * HIDDEN), random(HIDDEN, 3 * HIDDEN), random(HIDDEN, len(by_class)),
-                       np.log(by_class / by_class.sum()).astype(np.float32), random(CLASSES, HIDDEN, MEMBERS) * 0,
-                       np.log(words + 1e-9).astype(np.float32))
+        def base(counts: np.ndarray) -> np.ndarray:
+            return np.log(counts / counts.sum(axis=-1, keepdims=True)).astype(np.float32)
+
+        return Network(random(WORDS + ENDINGS, 3 * HIDDEN), random(HIDDEN, 3 * HIDDEN),
+                       random(HIDDEN, CLASSES), base(groups.sum(axis=1)), random(CLASSES, HIDDEN, TOGETHER) * 0, base(groups),
+                       random(GROUPS, HIDDEN, MEMBERS) * 0, np.log(words + 1e-9).astype(np.float32))
 
     def run(self, codes: np.ndarray, fresh: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, list]:
         """States before each step's prediction, for ``codes`` read (steps by streams); ``fresh`` resets a stream."""
         states, kept = np.empty((*codes.shape, HIDDEN), np.float32), []
-        for t, (read, new) in enumerate(zip(codes, fresh)):
-            state = np.where(new[:, None], np.float32(0), state)
-            own, carried = self.inputs[read], state @ self.state
-            gates = 1 / (1 + np.exp(-(own[:, :2 * HIDDEN] + carried[:, :2 * HIDDEN])))
-            keep, reset = gates[:, :HIDDEN], gates[:, HIDDEN:]
-            candidate = np.tanh(own[:, 2 * HIDDEN:] + reset * carried[:, 2 * HIDDEN:])
-            kept.append((state, carried[:, 2 * HIDDEN:], keep, reset, candidate))
-            state = candidate + keep * (state - candidate)
+        inputs, weights = by_gate(self.inputs), by_gate(self.state)
+        going_on = (~fresh).astype(np.float32)[:, :, None]
+        for t, read in enumerate(codes):
+            state = state * going_on[t]
+            own, carried = inputs.take(read, axis=1), state @ weights
+            gates = own[:2]
+            gates += carried[:2]
+            np.exp(np.negative(gates, out=gates), out=gates)
+            gates += 1
+            keep, reset = np.reciprocal(gates, out=gates)
+            candidate = own[2]
+            candidate += reset * carried[2]
+            np.tanh(candidate, out=candidate)
+            kept.append((state, carried[2], keep, reset, candidate))
+            state = state - candidate
+            state *= keep
+            state += candidate
             states[t] = state
         return states, kept
 
     def predict(self, states: np.ndarray, codes: np.ndarray, slopes: Network | None = None
                 ) -> tuple[np.ndarray, np.ndarray | None]:
-        """Natural log probability of each code after each state; with ``slopes``, adds up gradients too."""
-        n, rows = len(codes), np.arange(len(codes))
-        kind = np.where(codes < WORDS, codes // MEMBERS, codes - WORDS + CLASSES)
-        logits = states @ self.classes + self.class_base
-        logits -= logits.max(axis=1, keepdims=True)
-        shares = np.exp(logits)
-        total = shares.sum(axis=1)
-        result = logits[rows, kind] - np.log(total)
-        back = None
-        if slopes is not None:
-            shares /= total[:, None]
-            shares[rows, kind] -= 1
-            slopes.classes += states.T @ shares / n
-            slopes.class_base += shares.sum(axis=0) / n
-            back = shares @ self.classes.T
-        order = np.argsort(kind, kind="stable")
-        edges = np.searchsorted(kind[order], np.arange(CLASSES + 1))
-        for c in range(CLASSES):
-            own = order[edges[c]:edges[c + 1]]
-            if len(own):
-                logits = states[own] @ self.members[c] + self.member_base[c]
-                logits -= logits.max(axis=1, keepdims=True)
-                shares, at = np.exp(logits), (np.arange(len(own)), codes[own] % MEMBERS)
-                total = shares.sum(axis=1)
-                result[own] += logits[at] - np.log(total)
-                if slopes is not None:
-                    shares /= total[:, None]
-                    shares[at] -= 1
-                    slopes.members[c] += states[own].T @ shares / n
-                    slopes.member_base[c] += shares.sum(axis=0) / n
-                    back[own] += shares @ self.members[c].T
-        return result, back
+        """Natural log probability of each code after each state; with ``slopes``, adds up gradients too.
+
+        Codes are put in order, so that those of a class and of a group lie together.
+        """
+        group = np.where(codes < WORDS, codes // MEMBERS, codes - WORDS + GROUPS).astype(np.int16)
+        order = np.argsort(group, kind="stable")
+        group, member, states = group[order], codes[order] % MEMBERS, states.take(order, axis=0)
+        values = np.zeros(len(codes), np.result_type(states, self.classes))
+        back = None if slopes is None else np.zeros(states.shape, values.dtype)
+        edges = np.searchsorted(group, np.arange(GROUPS + ENDINGS + 1)).tolist()
+
+        def choose(name: str, base: str, edges: list[int], at: np.ndarray) -> None:
+            """Adds the choice of ``at``, by its own weights between each two edges."""
+            weights, bases = (getattr(self, k).reshape(len(edges) - 1, *getattr(self, k).shape[-d:]) for k, d in ((name, 2), (base, 1)))
+            parts = [(w, slice(*ends)) for w, ends in enumerate(zip(edges, edges[1:])) if ends[0] < ends[1]]
+            shares = np.empty((weights.shape[2], edges[-1]), values.dtype)
+            for w, part in parts:
+                np.add(weights[w].T @ states[part].T, bases[w][:, None], out=shares[:, part])
+            values[:edges[-1]] += log_shares(shares, at[:edges[-1]], slopes is not None)
+            if slopes is not None:
+                weight_slopes, base_slopes = getattr(slopes, name).reshape(weights.shape), getattr(slopes, base).reshape(bases.shape)
+                for w, part in parts:
+                    weight_slopes[w] += states[part].T @ shares[:, part].T / len(codes)
+                    base_slopes[w] += shares[:, part].sum(axis=1) / len(codes)
+                    back[part] += shares[:, part].T @ weights[w].T
+
+        choose("classes", "class_base", [0, len(codes)], group // TOGETHER)
+        choose("groups", "group_base", edges[::TOGETHER], group % TOGETHER)
+        choose("members", "member_base", edges[:GROUPS + 1], member)
+        places = np.empty(len(codes), np.int64)
+        places[order] = np.arange(len(codes))
+        return values[places], None if back is None else back.take(places, axis=0)
 
     def go_back(self, codes: np.ndarray, fresh: np.ndarray, kept: list, back: np.ndarray, slopes: Network) -> None:
         """Backpropagation through one window's steps."""
-        later = np.zeros((codes.shape[1], HIDDEN), np.float32)
+        # Slopes of what went into both gates and into the candidate, for each code read.
+        before = np.empty((3, *codes.shape, HIDDEN), back.dtype)
+        weights = np.ascontiguousarray(by_gate(self.state).transpose(0, 2, 1))
+        state_slopes = np.zeros_like(weights)
+        going_on = (~fresh).astype(back.dtype)[:, :, None]
+        later = np.zeros((codes.shape[1], HIDDEN), back.dtype)
         for t in reversed(range(len(codes))):
             state, carried, keep, reset, candidate = kept[t]
+            keeping, resetting, own = before[:, t]
             now = back[t] + later
-            own = now * (1 - keep) * (1 - candidate ** 2)
-            gates = np.concatenate([now * (state - candidate) * keep * (1 - keep), own * carried * reset * (1 - reset)], 1)
-            np.add.at(slopes.inputs, codes[t], np.concatenate([gates, own], 1))
-            through = np.concatenate([gates, own * reset], 1)
-            slopes.state += state.T @ through
-            later = np.where(fresh[t][:, None], np.float32(0), now * keep + through @ self.state.T)
+            later = now * keep
+            now -= later
+            np.multiply(now, 1 - candidate * candidate, out=own)
+            through = own * reset
+            np.multiply(through * carried, 1 - reset, out=resetting)
+            np.multiply(now * keep, state - candidate, out=keeping)
+            for gate, slope in enumerate((keeping, resetting, through)):
+                later += slope @ weights[gate]
+                state_slopes[gate] += state.T @ slope
+            later *= going_on[t]
+        slopes.state += np.concatenate(state_slopes, axis=1)
+        slopes.inputs += np.concatenate([sum_by_code(rows.reshape(-1, HIDDEN), codes.ravel()) for rows in before], axis=1)
 
 
 def side_by_side(texts: list[np.ndarray], most: int) -> tuple[np.ndarray, np.ndarray]:
@@ -169,15 +239,37 @@ def side_by_side(texts: list[np.ndarray], most: int) -> tuple[np.ndarray, np.nda
     return codes, owner
 
 
-def windows(codes: np.ndarray, owner: np.ndarray, end_code: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, slice]]:
-    """(codes read, whether a text starts, which steps count, rows) for each window; a text starts after an end."""
+def windows(codes: np.ndarray, owner: np.ndarray, end_code: int, most: int
+            ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, slice]]:
+    """(codes read, whether a text starts, which steps count, rows) for each window; a text starts after an end.
+
+    Fewer streams than ``most`` get longer windows, so that each holds about as many tokens.
+    """
     read = np.concatenate([np.full((1, codes.shape[1]), end_code, np.int32), codes[:-1]])
     fresh = np.concatenate([np.ones((1, codes.shape[1]), bool), owner[1:] != owner[:-1]])
-    for start in range(0, len(codes), WINDOW):
-        rows = slice(start, start + WINDOW)
+    steps = WINDOW * most // codes.shape[1]
+    for start in range(0, len(codes), steps):
+        rows = slice(start, start + steps)
         yield np.maximum(read[rows], 0), fresh[rows], codes[rows] >= 0, rows
 
 
+def step_down(weights: np.ndarray, slopes: np.ndarray, first: np.ndarray, second: np.ndarray, step: int, rate: float) -> None:
+    """One Adam step in place, in blocks that stay in the processor's cache; ``slopes`` are used up."""
+    flat = [a.reshape(-1) for a in (weights, slopes, first, second)]
+    for start in range(0, weights.size, BLOCK):
+        weight, slope, mean, square = (a[start:start + BLOCK] for a in flat)
+        np.clip(slope, -1, 1, out=slope)
+        mean += 0.1 * (slope - mean)
+        slope *= slope
+        square += 0.01 * (slope - square)
+        np.sqrt(square, out=slope)
+        slope *= 1 / np.sqrt(1 - 0.99 ** step)
+        slope += 1e-8
+        np.divide(mean, slope, out=slope)
+        slope *= rate / (1 - 0.9 ** step)
+        weight -= slope
+
+
 def learn(network: Network, texts: list[np.ndarray], end_code: int, passes: int, rate: float = 0.005,
           streams: int = 64) -> None:
     """Truncated backpropagation over ``texts`` with Adam steps, one for each window."""
@@ -187,19 +279,17 @@ def learn(network: Network, texts: list[np.ndarray], end_code: int, passes: int,
     codes, owner = side_by_side(texts, streams)
     for _ in range(passes):
         state = np.zeros((codes.shape[1], HIDDEN), np.float32)
-        for read, fresh, counted, rows in windows(codes, owner, end_code):
+        for read, fresh, counted, rows in windows(codes, owner, end_code, streams):
             slopes, step = Network(*(np.zeros_like(getattr(network, k)) for k in names)), step + 1
             states, kept = network.run(read, fresh, state)
             back = np.zeros_like(states)
-            back[counted] = network.predict(states[counted], codes[rows][counted], slopes)[1] / counted.sum()
+            places = np.flatnonzero(counted)
+            back.reshape(-1, HIDDEN)[places] = network.predict(
+                states.reshape(-1, HIDDEN).take(places, axis=0), codes[rows].ravel()[places], slopes)[1] / np.float32(len(places))
             network.go_back(read, fresh, kept, back, slopes)
             state = states[-1]
             for k in names:
-                slope = np.clip(getattr(slopes, k), -1, 1)
-                first[k] += 0.1 * (slope - first[k])
-                second[k] += 0.01 * (slope ** 2 - second[k])
-                getattr(network, k)[...] -= rate * (first[k] / (1 - 0.9 ** step)) / (
-                    np.sqrt(second[k] / (1 - 0.99 ** step)) + 1e-8)
+                step_down(getattr(network, k), getattr(slopes, k), first[k], second[k], step, rate)
 
 
 @dataclass
@@ -215,9 +305,8 @@ class TextModel:
         """Each word's code: its own for the first ones, that of its ending for the rest."""
         return np.array([i if i < WORDS else ending(w) for i, w in enumerate(self.words)], np.int32)
 
-    def coded(self, text: str, index: dict[bytes, int]) -> np.ndarray:
-        """The codes of a text's words and its end; ``index`` has the places of ``words``."""
-        return np.array([i if (i := index.get(w, WORDS)) < WORDS else ending(w) for w in tokens(text)], np.int32)
+    def dictionary(self) -> Codes:
+        return Codes(zip(self.words, self.codes().tolist()))
 
     def score(self, texts: list[str], index: dict[bytes, int], codes: np.ndarray) -> dict[str, list]:
         """For each text: tokens, known tokens, logarithms of counts and of the model, and words to look up."""
@@ -225,7 +314,7 @@ class TextModel:
         extra = np.zeros(len(texts))
         for i, text in enumerate(texts):
             words = tokens(text)
-            places = np.fromiter((index.get(w, -1) for w in words), np.int32, len(words))
+            places = np.fromiter(map(index.get, words, repeat(-1)), np.int32, len(words))
             row, missing = codes[places], np.nonzero(places < 0)[0]
             rare = [words[k] for k in missing]
             row[missing] = [ending(w) for w in rare]
@@ -238,7 +327,7 @@ class TextModel:
             found["rare"].append(rare)
         laid, owner = side_by_side(rows, STREAMS)
         state = np.zeros((laid.shape[1], HIDDEN), np.float32)
-        for read, fresh, counted, part in windows(laid, owner, 0):
+        for read, fresh, counted, part in windows(laid, owner, 0, STREAMS):
             states, _ = self.network.run(read, fresh, state)
             state = states[-1]
             values, _ = self.network.predict(states[counted], laid[part][counted])
@@ -271,17 +360,12 @@ def learn_in_tasks(model: TextModel, docs: DataFrame, text_column: str) -> None:
     names = list(vars(model.network))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        network, index, read = deepcopy(model.network), {w: i for i, w in enumerate(model.words)}, 0
+        network, codes, read = deepcopy(model.network), model.dictionary(), 0
         for batch in batches:
-            waiting: list[np.ndarray] = []
-            held = 0
-            for k, text in enumerate(batch.column(0)):
-                waiting.append(model.coded(text.as_py() or "", index))
-                held += len(waiting[-1])
-                if held > LEARNED_AT_ONCE or k == batch.num_rows - 1:
-                    learn(network, waiting, 0, 1, LATER_RATE, STREAMS)
-                    read += held
-                    waiting, held = [], 0
+            texts = [codes.of(text.as_py() or "") for text in batch.column(0)]
+            if texts:
+                learn(network, texts, 0, 1, streams=STREAMS)
+                read += sum(map(len, texts))
         if read:
             weights = np.concatenate([getattr(network, name).ravel() for name in names]).astype(float)
             pieces = np.array_split(weights, PIECES)
@@ -322,8 +406,8 @@ def train(docs: DataFrame, counts: DataFrame, sample: int = 1500, passes: int =
         masses[ending(word)] -= mass
     masses[WORDS:] += 0.5  # all unseen words of an ending count as one
     model = TextModel(words, numbers, masses, Network.new(masses), total[0] or 0, total[1])
-    index = {w: i for i, w in enumerate(words)}
-    texts = [model.coded(r[1] or "", index)
+    codes = model.dictionary()
+    texts = [codes.of(r[1] or "")
              for r in sample_rows(docs, id_column, sample).select(id_column, text_column).orderBy(id_column).collect()]
     if texts:
         learn(model.network, texts, 0, passes)
