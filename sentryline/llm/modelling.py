@@ -138,8 +138,11 @@ class Network:
                        random(HIDDEN, CLASSES), base(groups.sum(axis=1)), random(CLASSES, HIDDEN, TOGETHER) * 0, base(groups),
                        random(GROUPS, HIDDEN, MEMBERS) * 0, np.log(words + 1e-9).astype(np.float32))
 
-    def run(self, codes: np.ndarray, fresh: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, list]:
-        """States before each step's prediction, for ``codes`` read (steps by streams); ``fresh`` resets a stream."""
+    def run(self, codes: np.ndarray, fresh: np.ndarray, state: np.ndarray, learning: bool = True) -> tuple[np.ndarray, list]:
+        """States before each step's prediction, for ``codes`` read (steps by streams); ``fresh`` resets a stream.
+
+        If ``learning``, also what backpropagation needs of each step.
+        """
         states, kept = np.empty((*codes.shape, HIDDEN), np.float32), []
         inputs, weights = by_gate(self.inputs), by_gate(self.state)
         going_on = (~fresh).astype(np.float32)[:, :, None]
@@ -154,7 +157,8 @@ class Network:
             candidate = own[2]
             candidate += reset * carried[2]
             np.tanh(candidate, out=candidate)
-            kept.append((state, carried[2], keep, reset, candidate))
+            if learning:
+                kept.append((state, carried[2], keep, reset, candidate))
             state = state - candidate
             state *= keep
             state += candidate
@@ -328,7 +332,7 @@ class TextModel:
         laid, owner = side_by_side(rows, STREAMS)
         state = np.zeros((laid.shape[1], HIDDEN), np.float32)
         for read, fresh, counted, part in windows(laid, owner, 0, STREAMS):
-            states, _ = self.network.run(read, fresh, state)
+            states, _ = self.network.run(read, fresh, state, learning=False)
             state = states[-1]
             values, _ = self.network.predict(states[counted], laid[part][counted])
             extra += np.bincount(owner[part][counted], values / np.log(10), len(texts))
